@@ -1,0 +1,18 @@
+"""Reference SQL for DuckDB: what several queries return, stated independently of Spark.
+
+Each ``.sql`` file in ``brewline/sql`` is named after the query it states, and
+runs over the landed feeds registered as views under their feed names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def all_queries() -> dict[str, str]:
+    """Query name to SQL text, for every reference SQL file shipped with the library."""
+    out = {}
+    for f in resources.files("brewline.sql").iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text()
+    return out

@@ -56,7 +56,7 @@ class LayerStore:
         return os.path.join(self.root, layer, table)
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.databases[layer])
+        return self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Scans a stored layer table, refreshing cached file listings first."""
