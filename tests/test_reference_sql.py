@@ -1,0 +1,54 @@
+"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from brewline import reference_sql
+from brewline.jobs import layers, reports
+from tests.compare import diff_summary, duckdb_rows, normalise
+from tests.conftest import data_dir
+
+QUERIES = {
+    "silver_billing_clean": layers.silver_billing_clean,
+    "silver_invoice_facts": layers.silver_invoice_facts,
+    "silver_credit_memo_facts": layers.silver_credit_memo_facts,
+    "silver_customers": layers.silver_customers,
+    "gold_dim_outlet": layers.gold_dim_outlet,
+    "billing_customer_repair": layers.billing_customer_repair,
+    "gold_fact_sales_daily": layers.gold_fact_sales_daily,
+    "gold_fact_sales_daily_reporting": layers.gold_fact_sales_daily_reporting,
+    "billing_type_counts": reports.billing_type_counts,
+    "billing_duplicate_summary": reports.billing_duplicate_summary,
+    "billing_duplicate_keys": reports.billing_duplicate_keys,
+    "lines_per_document_histogram": reports.lines_per_document_histogram,
+    "orphan_customer_summary": reports.orphan_customer_summary,
+    "top_orphan_customers": reports.top_orphan_customers,
+    "known_unknown_outlet_share": reports.known_unknown_outlet_share,
+    "customer_status_counts": reports.customer_status_counts,
+    "check_net_value_preserved": reports.check_net_value_preserved,
+    "check_outlet_coverage": reports.check_outlet_coverage,
+    "product_sales_rollup": reports.product_sales_rollup,
+    "material_key_coverage": reports.material_key_coverage,
+    "net_sales_after_credits": reports.net_sales_after_credits,
+    "gold_reconciliation": reports.gold_reconciliation,
+    "billing_rescued_records": reports.billing_rescued_records,
+    "inactive_outlet_sales": reports.inactive_outlet_sales,
+    "quarantine_summary": reports.quarantine_summary,
+}
+
+
+def test_every_reference_sql_is_checked():
+    assert set(reference_sql.all_queries()) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, name, folder):
+    landing = data_dir(folder)
+    df = QUERIES[name](spark, landing)
+    cols, expected = duckdb_rows(reference_sql.query(name), landing)
+    assert df.columns == cols
+    got = normalise(tuple(r) for r in df.collect())
+    want = normalise(expected)
+    assert got == want, diff_summary(got, want)
