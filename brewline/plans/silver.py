@@ -210,11 +210,12 @@ def parse_order_bodies(syncs: DataFrame, fields=ORDER_FIELDS) -> DataFrame:
     return syncs.select(*others, parsed.alias("__j")).select(*others, "__j.*")
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, keep_sync_id: bool = False) -> DataFrame:
     """Latest non-pending sync of each order, with instants parsed and assumed zones flagged.
 
     Pending and status-less syncs are dropped first; then the latest
-    ``synced_timestamp`` (NULL last) wins, ties to the larger ``sync_id``.
+    ``synced_timestamp`` (NULL last) wins, ties to the larger ``sync_id``,
+    which ``keep_sync_id`` keeps as a last column for later merges.
     """
     typed = exclude_status(orders, "syncStatus").select(
         "*",
@@ -228,4 +229,4 @@ def clean_orders(orders: DataFrame) -> DataFrame:
         "orderId", "sapBillingDoc", "deviceId", "repId", "outlet", "lines", "orderChannel", "paymentTerms",
         "syncStatus", F.col("capturedAt").alias("captured_at_raw"), "captured_timestamp",
         F.col("syncedAt").alias("synced_at_raw"), "synced_timestamp", "_tz_was_assumed", "appVersion",
-        "ingest_date")
+        "ingest_date", *(["sync_id"] if keep_sync_id else []))

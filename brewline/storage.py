@@ -68,11 +68,19 @@ class LayerStore:
     def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Full refresh: replaces rows and schema; returns the stored table."""
         n = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(n)}")
+        self.drop(layer, table)
         df.write.mode("overwrite").format("parquet").option("path", self.path(layer, table)).saveAsTable(n)
         return self.read(layer, table)
 
-    def _register(self, layer: str, table: str, schema: T.StructType) -> None:
+    def drop(self, layer: str, table: str) -> None:
+        """Removes the catalog entry (table or view); the stored files stay."""
+        n = self.name(layer, table)
+        if not self.spark.catalog.tableExists(n):
+            return
+        kind = self.spark.catalog.getTable(n).tableType
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {_quote(n)}")
+
+    def register(self, layer: str, table: str, schema: T.StructType) -> None:
         """Creates the catalog entry over the table folder when it is missing."""
         if self.exists(layer, table):
             return
@@ -82,14 +90,14 @@ class LayerStore:
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Appends by column name, creating the table if needed; returns the appended rows."""
-        self._register(layer, table, df.schema)
+        self.register(layer, table, df.schema)
         target = self.read(layer, table).columns
         df.select(*target).write.mode("append").format("parquet").insertInto(self.name(layer, table))
         return df
 
     def append_evolving(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append that first widens the table with columns it lacks; older rows read NULL."""
-        self._register(layer, table, df.schema)
+        self.register(layer, table, df.schema)
         self.widen(layer, table, df.schema)
         target = self.read(layer, table)
         aligned = df
