@@ -43,6 +43,11 @@ class Run:
             self.store = LayerStore(self.spark)
         return self.store
 
+    def use(self, key: str, df: DataFrame) -> Run:
+        """Supplies an already built frame (for example a stored table) for one step."""
+        self._memo[key] = df
+        return self
+
     def _get(self, key: str, build) -> DataFrame:
         if key not in self._memo:
             self._memo[key] = build()

@@ -165,11 +165,11 @@ def gold_dim_distributor(spark: SparkSession, landing_dir: str, batch_id: str |
                                   "gold", "dim_distributor")
 
 
-def repair_customers(run: Run) -> dict[str, DataFrame]:
+def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The customer repair, in its fixed order, on stored tables.
 
-    1. store the unrepaired invoice fact and the outlet dimension (with its
-       unknown member);
+    1. store the unrepaired invoice fact (unless ``facts`` is that stored
+       table already) and the outlet dimension (with its unknown member);
     2. quarantine unresolved lines from the *unrepaired* fact, so a rerun
        keeps the original keys;
     3. replace the fact with its repaired version (staged, since it reads
@@ -178,7 +178,8 @@ def repair_customers(run: Run) -> dict[str, DataFrame]:
        stopping the run on failure.
     """
     t = run.tables()
-    facts = t.overwrite(run.invoices(), "silver", "fact_billing")
+    if facts is None:
+        facts = t.overwrite(run.invoices(), "silver", "fact_billing")
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
     quarantine = t.overwrite(gold.quarantine_unresolved(facts, dim, run.at), "silver",
                              "quarantine_unresolved_customer")
