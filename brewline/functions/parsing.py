@@ -8,6 +8,7 @@ reports find those NULLs afterwards.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,9 +28,27 @@ def parse_date(c: ColumnOrName, formats: Iterable[str] = vocab.ERP_DATE_FORMATS)
 
     ``20240301``, ``01.03.2024`` and ``2024-03-01`` all read 2024-03-01 with the
     default formats; ``00000000``, ``20240230`` or a padded text give NULL.
+
+    Digit-only patterns (``yyyy``, ``MM``, ``dd`` and separators) are read
+    without the formatter: the text's shape is checked with a regular
+    expression, its parts are put in ISO order and cast to a date, which gives
+    the same dates at a fraction of the cost and never fails through the
+    other formats. Other patterns use ``try_to_date``.
     """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    return F.coalesce(*[_parse_one_format(c, f) for f in formats])
+
+
+def _parse_one_format(c: Column, fmt: str) -> Column:
+    parts = {p: fmt.find(p) for p in ("yyyy", "MM", "dd")}
+    digits_only = all(ch in "yMd" or not ch.isalpha() for ch in fmt)
+    if not digits_only or min(parts.values()) < 0 or len(fmt.replace("yyyy", "").replace("MM", "").replace("dd", "")) \
+            != len([ch for ch in fmt if not ch.isalpha()]):
+        return F.try_to_date(c, fmt)
+    shape = "^" + "".join("[0-9]" if ch in "yMd" else re.escape(ch) for ch in fmt) + "$"
+    year = F.substring(c, parts["yyyy"] + 1, 4)
+    iso = F.concat(year, F.lit("-"), F.substring(c, parts["MM"] + 1, 2), F.lit("-"), F.substring(c, parts["dd"] + 1, 2))
+    return F.when(c.rlike(shape), iso.try_cast("date"))
 
 
 def parse_eu_decimal(c: ColumnOrName, precision: int, scale: int,
