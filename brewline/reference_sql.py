@@ -23,6 +23,10 @@ _STEPS = (
     ("customers", "_customers"),
     ("dim_outlet", "_dim_outlet"),
     ("repaired", "_repaired"),
+    ("materials", "_materials"),
+    ("dim_product", "_dim_product"),
+    ("dim_date", "_dim_date"),
+    ("dim_distributor", "_dim_distributor"),
 )
 
 
