@@ -27,6 +27,8 @@ _STEPS = (
     ("dim_product", "_dim_product"),
     ("dim_date", "_dim_date"),
     ("dim_distributor", "_dim_distributor"),
+    ("order_rows", "_order_rows"),
+    ("orders_clean", "_orders_clean"),
 )
 
 
