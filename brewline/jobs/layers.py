@@ -183,7 +183,7 @@ def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, Data
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
     quarantine = t.overwrite(gold.quarantine_unresolved(facts, dim, run.at), "silver",
                              "quarantine_unresolved_customer")
-    staged = t.overwrite(gold.repair_billing(facts, dim), "silver", "fact_billing__staging")
+    staged = t.stage(gold.repair_billing(facts, dim), "silver", "fact_billing")
     value_check = enforce(check_totals_preserved(facts, staged, "net_value"), "net value preserved")
     enforce(check_row_count(staged, value_check["before_rows"]), "repaired row count")
     enforce(check_join_coverage(staged, dim, "customer_id", "outlet_id"), "outlet coverage")

@@ -67,11 +67,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "versions") -
 def duplicate_rows(df: DataFrame, key: str, name: str = "version_count") -> DataFrame:
     """Every row whose (non-NULL) key occurs on two or more rows, with the key's row count.
 
-    A window count per key keeps this one shuffle, with no self-join.
+    Keys are counted with a partial aggregation and the repeated ones joined
+    back to the rows. Unlike a window count, which must hold all rows of a key
+    in one task, the join lets adaptive execution split a key that holds a
+    large share of the rows across tasks.
     """
-    w = Window.partitionBy(key)
-    return df.filter(F.col(key).isNotNull()).withColumn(name, F.count(F.lit(1)).over(w)) \
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name)) \
         .filter(F.col(name) > 1)
+    return df.join(counts, key, "inner").select(*df.columns, name)
 
 
 def group_size_histogram(df: DataFrame, key: str, size_name: str, count_name: str) -> DataFrame:
@@ -95,9 +98,10 @@ def value_counts_many(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def distinct_values(df: DataFrame, cols: Sequence[str], n: int) -> DataFrame:
     """Per column, the ``n`` smallest distinct non-NULL values in binary order, ranked.
 
-    Values go long, are made distinct per column, and a per-column window
-    ranks them; the window is partitioned by column name, and its input is
-    already distinct.
+    Values go long and are made distinct (a shuffle spread by value); the
+    ranking window keeps ``rank <= n``, which Catalyst turns into a
+    ``WindowGroupLimit`` before the exchange, so each task passes on at most
+    ``n`` values per column and no column is ever gathered whole.
     """
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])))

@@ -19,6 +19,7 @@ them sees the old rows until the second completes.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -116,11 +117,40 @@ class LayerStore:
             self.spark.sql(f"ALTER TABLE {_quote(self.name(layer, table))} ADD COLUMNS ({cols})")
         return [f.name for f in new]
 
+    # scratch: staged results and stream checkpoints ------------------------------------------------
+    @property
+    def scratch(self) -> str:
+        """Shared folder for staged results: ``spark.checkpoint.dir`` when the session names one.
+
+        Without that setting (a local session), a ``_scratch`` folder beside
+        the tables is used, so staged data never lands on one machine's
+        temporary disk.
+        """
+        shared = self.spark.conf.get("spark.checkpoint.dir", None) or self.spark.sparkContext.getCheckpointDir()
+        if not shared:
+            return os.path.join(self.root, "_scratch")
+        # one area per table store, stable across sessions, so checkpoints and staged
+        # results of different stores never meet
+        store_id = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
+        return os.path.join(shared, "brewline", store_id)
+
+    def stage(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Writes a result to the scratch folder and reads it back, cutting its lineage.
+
+        Each staged name has one folder, overwritten by its next use.
+        """
+        path = os.path.join(self.scratch, "staging", layer, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def checkpoint_location(self, name: str) -> str:
+        """Checkpoint folder of a streaming query, in the scratch folder."""
+        return os.path.join(self.scratch, "streams", name)
+
     def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replaces a table with a result that may read that same table.
 
-        The result is written to a staging table first (cutting its lineage
-        from the target), then copied over the target.
+        The result is staged first (cutting its lineage from the target),
+        then written over the target.
         """
-        staged = self.overwrite(df, layer, f"{table}__staging")
-        return self.overwrite(staged, layer, table)
+        return self.overwrite(self.stage(df, layer, table), layer, table)

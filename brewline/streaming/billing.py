@@ -11,7 +11,6 @@ invoice lines.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +52,7 @@ def merge_billing_batch(raw_batch: DataFrame, versions: KeyedTable, keep_previou
 
 
 def _checkpoint(store: LayerStore, name: str) -> str:
-    return os.path.join(store.root, "_checkpoints", name)
+    return store.checkpoint_location(name)
 
 
 # incremental batch merge, one group of landing dates at a time ----------------------------------
