@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from brewline import reference_sql
-from brewline.jobs import layers, reports
+from brewline.jobs import extras, layers, reports
 from tests.compare import diff_summary, duckdb_rows, normalise
 from tests.conftest import data_dir
 
@@ -70,6 +70,9 @@ QUERIES = {
     "check_bronze_billing_count": reports.check_bronze_billing_count,
     "weather_nested_summary": reports.weather_nested_summary,
     "silver_layer_summary": reports.silver_layer_summary,
+    "silver_weather_daily": extras.silver_weather_daily,
+    "billing_landing_latency": extras.billing_landing_latency,
+    "invoice_currency_unit_mix": extras.invoice_currency_unit_mix,
 }
 
 
