@@ -1,11 +1,13 @@
 """Scalar column functions for cleaning extract text."""
 
 from brewline.functions.parsing import (
+    array_length,
     days_in_month,
     month_of,
     null_placeholders,
     offset_missing,
     parse_date,
+    parse_date_strict,
     parse_eu_decimal,
     parse_number,
     parse_percent,
@@ -26,8 +28,8 @@ from brewline.functions.text import (
 )
 
 __all__ = [
-    "active_flag", "blank_to_null", "classify", "clean_text", "days_in_month", "is_standard_spelling",
+    "active_flag", "array_length", "blank_to_null", "classify", "clean_text", "days_in_month", "is_standard_spelling",
     "month_of", "normalize_currency", "null_placeholders", "offset_missing", "orphan_reason", "pad_key",
-    "parse_bool", "parse_date", "parse_eu_decimal", "parse_number", "parse_percent", "parse_timestamp",
+    "parse_bool", "parse_date", "parse_date_strict", "parse_eu_decimal", "parse_number", "parse_percent", "parse_timestamp",
     "percent_of", "standardize",
 ]

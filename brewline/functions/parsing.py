@@ -51,6 +51,17 @@ def _parse_one_format(c: Column, fmt: str) -> Column:
     return F.when(c.rlike(shape), iso.try_cast("date"))
 
 
+def parse_date_strict(c: ColumnOrName, fmt: str) -> Column:
+    """One format, no fallback: text that does not match raises under ANSI SQL and stops the job."""
+    return F.to_date(_col(c), fmt)
+
+
+def array_length(c: ColumnOrName) -> Column:
+    """Elements in an array column; NULL for a NULL array."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.size(c))
+
+
 def parse_eu_decimal(c: ColumnOrName, precision: int, scale: int,
                      thousands: str = ".", decimal_mark: str = ",") -> Column:
     """Decimal-comma text to a decimal: ``5.602,68`` is 5602.68.

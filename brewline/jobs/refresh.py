@@ -32,6 +32,31 @@ from brewline.storage import LayerStore
 from brewline.streaming.orders import bronze_order_stream
 
 
+def ingest_bronze(run: Run, expected_billing_rows: int | None = None) -> dict[str, DataFrame]:
+    """Loads all seven feeds into bronze and returns the stored tables by name.
+
+    Append tables are reloaded in full here, so a rerun never doubles them;
+    the order stream adds only lines it has not seen. The billing row count
+    is checked against the landed feed (or ``expected_billing_rows``) and a
+    mismatch stops the load.
+    """
+    t, b, at = run.tables(), run.batch_id, run.at
+    out = {"sap_billing": t.overwrite(bronze.bronze_billing(run.raw("billing_lines"), b, at), "bronze", "sap_billing")}
+    expected = expected_billing_rows if expected_billing_rows is not None else run.raw("billing_lines").count()
+    enforce(check_row_count(out["sap_billing"], expected), "bronze billing row count")
+    out["kna1_customer"] = t.overwrite(bronze.bronze_customers(run.raw("customer_master"), b, at),
+                                       "bronze", "kna1_customer")
+    out["mara_material"] = t.overwrite(bronze.bronze_materials(run.raw("material_master"), b, at),
+                                       "bronze", "mara_material")
+    out["sfa_orders"] = bronze_order_stream(run.spark, run.landing_dir, b, at, t)
+    out["distributor_master_raw"] = t.overwrite(bronze.bronze_distributors(run.raw("distributor_sheets"), at),
+                                                "bronze", "distributor_master_raw")
+    out["weather_raw"] = t.overwrite(bronze.bronze_weather(run.raw("weather_docs"), b, at), "bronze", "weather_raw")
+    out["holiday_calendar"] = t.overwrite(bronze.bronze_calendar(run.raw("holiday_calendar"), b, at),
+                                          "bronze", "holiday_calendar")
+    return out
+
+
 def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | None = None,
                         at: datetime | None = None, store: LayerStore | None = None) -> list[str]:
     """Runs the load; returns the written tables as ``layer.table`` in write order."""
@@ -46,15 +71,10 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
         return out
 
     # 1-2. bronze
-    sap = put(bronze.bronze_billing(run.raw("billing_lines"), b, at), "bronze", "sap_billing")
-    enforce(check_row_count(sap, run.raw("billing_lines").count()), "bronze billing row count")
-    kna1 = put(bronze.bronze_customers(run.raw("customer_master"), b, at), "bronze", "kna1_customer")
-    mara = put(bronze.bronze_materials(run.raw("material_master"), b, at), "bronze", "mara_material")
-    sfa = bronze_order_stream(spark, landing_dir, b, at, t)
-    written.append(("bronze", "sfa_orders"))
-    grid = put(bronze.bronze_distributors(run.raw("distributor_sheets"), at), "bronze", "distributor_master_raw")
-    put(bronze.bronze_weather(run.raw("weather_docs"), b, at), "bronze", "weather_raw")
-    cal = put(bronze.bronze_calendar(run.raw("holiday_calendar"), b, at), "bronze", "holiday_calendar")
+    raw = ingest_bronze(run)
+    written += [("bronze", name) for name in raw]
+    sap, kna1, mara, sfa = raw["sap_billing"], raw["kna1_customer"], raw["mara_material"], raw["sfa_orders"]
+    grid, cal = raw["distributor_master_raw"], raw["holiday_calendar"]
 
     # 3. silver
     settled = silver.settle_billing_versions(silver.clean_billing(sap))

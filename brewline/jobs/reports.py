@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brewline.functions import vocab
 from brewline.functions.parsing import (
+    array_length,
     days_in_month,
     month_of,
     offset_missing,
@@ -49,39 +50,28 @@ def _bronze_orders(run: Run) -> DataFrame:
 def bronze_load_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rows, batches, landing dates, optional-column and rescued-line counts of one billing load."""
     rows = _bronze_billing(_run(spark, landing_dir))
-    c = profile.count_where
-    return rows.agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-        F.count_distinct("_batch_id").cast("bigint").alias("batches"),
-        F.count_distinct("ingest_date").cast("bigint").alias("landing_dates"),
-        c(F.col("ZZLOYALTY_ID").isNotNull()).alias("loyalty_rows"),
-        c(F.col("ZZPROMO_CODE").isNotNull()).alias("promo_rows"),
-        c(F.col("_rescued_data").isNotNull()).alias("rescued_rows"))
+    return profile.load_audit(rows, "_batch_id", "ingest_date",
+                              {"loyalty_rows": "ZZLOYALTY_ID", "promo_rows": "ZZPROMO_CODE"}, "_rescued_data")
 
 
-def _table_counts(name: str, df: DataFrame, batch_col: str | None) -> DataFrame:
+def _table_counts(df: DataFrame, batch_col: str | None) -> DataFrame:
     batches = F.count_distinct(batch_col) if batch_col else F.lit(None)
-    return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                  batches.cast("bigint").alias("batch_count"))
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"), batches.cast("bigint").alias("batch_count"))
 
 
 def bronze_layer_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per bronze table after one load of each feed: rows and load batches."""
     run = _run(spark, landing_dir)
     b, at = run.batch_id, run.at
-    parts = [
-        _table_counts("sap_billing", _bronze_billing(run), "_batch_id"),
-        _table_counts("kna1_customer", bronze.bronze_customers(run.raw("customer_master"), b, at), "_batch_id"),
-        _table_counts("mara_material", bronze.bronze_materials(run.raw("material_master"), b, at), "_batch_id"),
-        _table_counts("sfa_orders", _bronze_orders(run), "_batch_id"),
-        _table_counts("distributor_master_raw", bronze.bronze_distributors(run.raw("distributor_sheets"), at), None),
-        _table_counts("weather_raw", bronze.bronze_weather(run.raw("weather_docs"), b, at), "_batch_id"),
-        _table_counts("holiday_calendar", bronze.bronze_calendar(run.raw("holiday_calendar"), b, at), "_batch_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profile.layer_summary({
+        "sap_billing": _table_counts(_bronze_billing(run), "_batch_id"),
+        "kna1_customer": _table_counts(bronze.bronze_customers(run.raw("customer_master"), b, at), "_batch_id"),
+        "mara_material": _table_counts(bronze.bronze_materials(run.raw("material_master"), b, at), "_batch_id"),
+        "sfa_orders": _table_counts(_bronze_orders(run), "_batch_id"),
+        "distributor_master_raw": _table_counts(bronze.bronze_distributors(run.raw("distributor_sheets"), at), None),
+        "weather_raw": _table_counts(bronze.bronze_weather(run.raw("weather_docs"), b, at), "_batch_id"),
+        "holiday_calendar": _table_counts(bronze.bronze_calendar(run.raw("holiday_calendar"), b, at), "_batch_id"),
+    })
 
 
 def check_bronze_billing_count(spark: SparkSession, landing_dir: str, expected: int | None = None) -> DataFrame:
@@ -204,49 +194,43 @@ def order_sync_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def distributor_summary_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One-row profile of the distributor dimension."""
-    d = _run(spark, landing_dir).dim_distributor()
-    return d.agg(
-        F.count(F.lit(1)).cast("bigint").alias("distributors"),
-        F.count_distinct("distributor_code").cast("bigint").alias("distinct_codes"),
-        F.count_distinct("region").cast("bigint").alias("regions"),
-        F.sum("fleet_size").cast("bigint").alias("total_fleet"),
-        F.avg("service_level_pct").cast("decimal(9,8)").alias("avg_service_level"),
-        F.min("service_level_pct").alias("min_service_level"),
-        F.max("service_level_pct").alias("max_service_level"),
-        F.min("contract_signed_date").alias("first_contract"),
-        F.max("contract_signed_date").alias("last_contract"))
+    return profile.summary_stats(_run(spark, landing_dir).dim_distributor(), {
+        "distributors": F.count(F.lit(1)).cast("bigint"),
+        "distinct_codes": F.count_distinct("distributor_code").cast("bigint"),
+        "regions": F.count_distinct("region").cast("bigint"),
+        "total_fleet": F.sum("fleet_size").cast("bigint"),
+        "avg_service_level": F.avg("service_level_pct").cast("decimal(9,8)"),
+        "min_service_level": F.min("service_level_pct"),
+        "max_service_level": F.max("service_level_pct"),
+        "first_contract": F.min("contract_signed_date"),
+        "last_contract": F.max("contract_signed_date"),
+    })
 
 
 def order_summary_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One-row profile of cleaned field orders."""
-    o = _run(spark, landing_dir).orders()
-    return o.agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.count_distinct("repId").cast("bigint").alias("reps"),
-        profile.count_where(F.col("_tz_was_assumed")).alias("assumed_zone_orders"),
-        F.min("captured_timestamp").alias("first_captured"),
-        F.max("captured_timestamp").alias("last_captured"),
-        F.min("synced_timestamp").alias("first_synced"),
-        F.max("synced_timestamp").alias("last_synced"))
+    return profile.summary_stats(_run(spark, landing_dir).orders(), {
+        "orders": F.count(F.lit(1)).cast("bigint"),
+        "reps": F.count_distinct("repId").cast("bigint"),
+        "assumed_zone_orders": profile.count_where(F.col("_tz_was_assumed")),
+        "first_captured": F.min("captured_timestamp"),
+        "last_captured": F.max("captured_timestamp"),
+        "first_synced": F.min("synced_timestamp"),
+        "last_synced": F.max("synced_timestamp"),
+    })
 
 
 def weather_nested_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Documents, stations, station-months, array elements and batches of the weather load."""
     run = _run(spark, landing_dir)
     w = bronze.bronze_weather(run.raw("weather_docs"), run.batch_id, run.at)
-    return w.agg(
-        F.count(F.lit(1)).cast("bigint").alias("documents"),
-        F.count_distinct("stationId").cast("bigint").alias("stations"),
-        F.count_distinct("stationId", "month").cast("bigint").alias("station_months"),
-        F.coalesce(F.sum(F.coalesce(F.size("observations"), F.lit(0))), F.lit(0)).cast("bigint")
-        .alias("observations"),
-        F.count_distinct("_batch_id").cast("bigint").alias("batches"))
+    return profile.nested_summary(w, "stationId", "month", "observations", "_batch_id")
 
 
 def weather_observations_per_document(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily observations per weather document against the days of its month."""
     w = _run(spark, landing_dir).raw("weather_docs")
-    n = F.when(F.col("observations").isNotNull(), F.size("observations")).cast("int")
+    n = array_length("observations").cast("int")
     days = days_in_month("month").cast("int")
     return w.select("stationId", "month", "retrievedAt", "source_file", n.alias("observation_count"),
                     days.alias("days_in_month"), (n == days).alias("complete"))
@@ -256,10 +240,7 @@ def quarantine_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Quarantined invoice lines per reason: lines, distinct customers and net value."""
     run = _run(spark, landing_dir)
     q = gold.quarantine_unresolved(run.invoices(), run.dim_outlet(), run.at)
-    return q.groupBy("reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.count_distinct("customer_id").cast("bigint").alias("distinct_customers"),
-        F.sum("net_value").alias("net_value"))
+    return profile.group_summary(q, "reason", "customer_id", "net_value")
 
 
 # funnels ------------------------------------------------------------------------------------------
@@ -488,16 +469,7 @@ def approx_line_value_quantiles(spark: SparkSession, landing_dir: str, accuracy:
 def order_invoice_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Cleaned orders with and without a billing reference, and references that match an invoice."""
     run = _run(spark, landing_dir)
-    flagged = integrity.flag_matches(run.orders().select("orderId", "sapBillingDoc"), run.invoices(),
-                                     "sapBillingDoc", "billing_doc", "__matched")
-    ref = F.col("sapBillingDoc")
-    no_ref = ref.isNull() | (ref == "")
-    c = profile.count_where
-    out = flagged.agg(F.count(F.lit(1)).cast("bigint").alias("total_orders"),
-                      c(no_ref).alias("without_reference"), c(~no_ref).alias("with_reference"),
-                      c(F.col("__matched")).alias("matched"))
-    return out.select("total_orders", "without_reference", "with_reference", "matched",
-                      (F.col("with_reference") - F.col("matched")).cast("bigint").alias("unmatched"))
+    return integrity.reconcile_documents(run.orders(), run.invoices(), "sapBillingDoc", "billing_doc")
 
 
 def orders_with_assumed_zone(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -524,15 +496,7 @@ def outlet_join_fanout(spark: SparkSession, landing_dir: str) -> DataFrame:
 def orphan_customer_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orphan invoice lines before repair: lines, distinct customers, value and share."""
     run = _run(spark, landing_dir)
-    flagged = integrity.flag_matches(run.invoices(), run.dim_outlet(), "customer_id", "outlet_id", "__matched")
-    orphan = ~F.col("__matched")
-    agg = flagged.agg(
-        profile.count_where(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("customer_id"))).cast("bigint").alias("orphan_customers"),
-        F.sum(F.when(orphan, F.col("net_value"))).alias("orphan_net_value"),
-        F.count(F.lit(1)).alias("__all"))
-    return agg.select("orphan_rows", "orphan_customers", "orphan_net_value",
-                      percent_of(F.col("orphan_rows"), F.col("__all")).alias("orphan_pct"))
+    return integrity.orphan_summary(run.invoices(), run.dim_outlet(), "customer_id", "outlet_id", "net_value")
 
 
 def top_orphan_customers(spark: SparkSession, landing_dir: str, k: int = 10) -> DataFrame:
@@ -594,23 +558,21 @@ def silver_layer_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rows, distinct business keys and (for the billing facts) net value of each silver table."""
     run = _run(spark, landing_dir)
 
-    def part(name: str, df: DataFrame, key: str, value: str | None) -> DataFrame:
-        total = F.sum(value) if value else F.lit(None)
-        return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"),
-                      F.count_distinct(key).cast("bigint").alias("distinct_keys"),
-                      total.cast("decimal(25,2)").alias("total_net_value"))
-
-    parts = [part("fact_billing", run.invoices(), "billing_doc", "net_value"),
-             part("fact_credit_memo", run.credit_memos(), "billing_doc", "net_value"),
-             part("kna1_customer", run.customers(), "customer_id", None),
-             part("mara_material", run.materials(), "material_id", None),
-             part("dim_product", run.dim_product(), "product_id", None),
-             part("dim_distributor", run.dim_distributor(), "distributor_code", None),
-             part("sfa_orders_clean", run.orders(), "orderId", None)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def totals(df: DataFrame, key: str, value: str | None) -> DataFrame:
+        t = profile.control_totals(df, {"total_net_value": value} if value else None, {"distinct_keys": key},
+                                   rows_name="row_count")
+        return t.select("row_count", "distinct_keys",
+                        (F.col("total_net_value") if value else F.lit(None)).cast("decimal(25,2)").alias("total_net_value"))
+
+    return profile.layer_summary({
+        "fact_billing": totals(run.invoices(), "billing_doc", "net_value"),
+        "fact_credit_memo": totals(run.credit_memos(), "billing_doc", "net_value"),
+        "kna1_customer": totals(run.customers(), "customer_id", None),
+        "mara_material": totals(run.materials(), "material_id", None),
+        "dim_product": totals(run.dim_product(), "product_id", None),
+        "dim_distributor": totals(run.dim_distributor(), "distributor_code", None),
+        "sfa_orders_clean": totals(run.orders(), "orderId", None),
+    })
 
 
 def gold_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:

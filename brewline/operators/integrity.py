@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions import vocab
+from brewline.functions.parsing import percent_of
 from brewline.functions.text import orphan_reason
 
 _DIM_KEY = "__dim_key"
@@ -170,6 +171,36 @@ def top_orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, me
     return top.select(F.row_number().over(w).cast("int").alias("rank"), fact_key, "line_count", "net_value")
 
 
+def reconcile_documents(docs: DataFrame, fact: DataFrame, ref_col: str, doc_col: str) -> DataFrame:
+    """Documents with and without a reference, and references that do or do not match a fact document.
+
+    The fact is reduced to its distinct documents first, so a multi-line
+    document counts once per referencing row. References compare exactly.
+    """
+    flagged = flag_matches(docs.select(ref_col), fact, ref_col, doc_col, "__matched")
+    ref = F.col(ref_col)
+    no_ref = ref.isNull() | (ref == "")
+    out = flagged.agg(F.count(F.lit(1)).cast("bigint").alias("total_orders"),
+                      F.count_if(no_ref).cast("bigint").alias("without_reference"),
+                      F.count_if(~no_ref).cast("bigint").alias("with_reference"),
+                      F.count_if(F.col("__matched")).cast("bigint").alias("matched"))
+    return out.select("total_orders", "without_reference", "with_reference", "matched",
+                      (F.col("with_reference") - F.col("matched")).cast("bigint").alias("unmatched"))
+
+
+def orphan_summary(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, measure: str) -> DataFrame:
+    """Orphan fact rows, distinct orphan keys (a NULL key is a row, not a key), their value and share."""
+    flagged = flag_matches(fact.select(fact_key, measure), dim, fact_key, dim_key, "__matched")
+    orphan = ~F.col("__matched")
+    agg = flagged.agg(
+        F.count_if(orphan).cast("bigint").alias("orphan_rows"),
+        F.count_distinct(F.when(orphan, F.col(fact_key))).cast("bigint").alias("orphan_customers"),
+        F.sum(F.when(orphan, F.col(measure))).alias("orphan_net_value"),
+        F.count(F.lit(1)).alias("__all"))
+    return agg.select("orphan_rows", "orphan_customers", "orphan_net_value",
+                      percent_of(F.col("orphan_rows"), F.col("__all")).alias("orphan_pct"))
+
+
 def combine_metrics(*one_row_frames: DataFrame) -> DataFrame:
     """Puts one-row aggregates side by side (a cross join of single rows)."""
     out = one_row_frames[0]

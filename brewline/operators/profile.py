@@ -154,3 +154,61 @@ def share_of_total(df: DataFrame, segment: Column, segments: Sequence[str],
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce("net_value", F.lit(0).cast(measure_type)).alias("net_value"),
         percent_of(F.coalesce("row_count", F.lit(0)), F.col("__all")).alias("pct_of_rows"))
+
+
+def load_audit(df: DataFrame, batch_col: str, date_col: str, optional: Mapping[str, str],
+               rescued_col: str | None = None) -> DataFrame:
+    """One row: rows, distinct batches and load dates, non-NULL counts of optional columns, rescued rows.
+
+    ``optional`` maps each reported name to its column.
+    """
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("total_rows"),
+            F.count_distinct(batch_col).cast("bigint").alias("batches"),
+            F.count_distinct(date_col).cast("bigint").alias("landing_dates")]
+    aggs += [count_where(F.col(c).isNotNull()).alias(n) for n, c in optional.items()]
+    if rescued_col:
+        aggs.append(count_where(F.col(rescued_col).isNotNull()).alias("rescued_rows"))
+    return df.agg(*aggs)
+
+
+def control_totals(df: DataFrame, measures: Mapping[str, str] | None = None,
+                   distincts: Mapping[str, str] | None = None, where: Column | None = None,
+                   rows_name: str = "rows") -> DataFrame:
+    """One row of control totals: rows, distinct counts and summed measures, optionally filtered."""
+    if where is not None:
+        df = df.filter(where)
+    aggs = [F.count(F.lit(1)).cast("bigint").alias(rows_name)]
+    aggs += [F.count_distinct(c).cast("bigint").alias(n) for n, c in (distincts or {}).items()]
+    aggs += [F.sum(c).alias(n) for n, c in (measures or {}).items()]
+    return df.agg(*aggs)
+
+
+def summary_stats(df: DataFrame, spec: Mapping[str, Column]) -> DataFrame:
+    """One-row profile from named aggregate expressions (counts, sums, means, ranges)."""
+    return df.agg(*[expr.alias(name) for name, expr in spec.items()])
+
+
+def nested_summary(df: DataFrame, key: str, period: str, array_col: str, batch_col: str) -> DataFrame:
+    """Documents, distinct keys, distinct (key, period), total array elements (NULL array is 0), batches."""
+    return df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("documents"),
+        F.count_distinct(key).cast("bigint").alias("stations"),
+        F.count_distinct(key, period).cast("bigint").alias("station_months"),
+        F.coalesce(F.sum(F.coalesce(F.size(array_col), F.lit(0))), F.lit(0)).cast("bigint").alias("observations"),
+        F.count_distinct(batch_col).cast("bigint").alias("batches"))
+
+
+def group_summary(df: DataFrame, group: str, key: str, measure: str) -> DataFrame:
+    """Per group: rows, distinct non-NULL keys and summed measure."""
+    return df.groupBy(group).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                                 F.count_distinct(key).cast("bigint").alias("distinct_customers"),
+                                 F.sum(measure).alias("net_value"))
+
+
+def layer_summary(parts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table from one-row aggregates, combined by column name (missing metrics read NULL)."""
+    out = None
+    for name, agg in parts.items():
+        row = agg.select(F.lit(name).alias("table_name"), "*")
+        out = row if out is None else out.unionByName(row, allowMissingColumns=True)
+    return out
