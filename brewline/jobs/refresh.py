@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from brewline.jobs.context import Run
 from brewline.jobs.layers import repair_customers
 from brewline.operators.checks import check_row_count, enforce
+from brewline.operators.integrity import combine_metrics
 from brewline.plans import bronze, gold, silver
 from brewline.storage import LayerStore
 from brewline.streaming.orders import bronze_order_stream
@@ -100,7 +101,7 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
     # 8. reconciliation of gold against silver
     s = repaired.agg(F.sum("net_value").alias("v"), F.sum("quantity").alias("u"))
     g = fact.agg(F.sum("total_net_value").alias("gv"), F.sum("total_units").alias("gu"))
-    enforce(s.crossJoin(g).select(
+    enforce(combine_metrics(s, g).select(
         ((F.abs(F.coalesce(F.col("gv"), F.lit(0)) - F.coalesce(F.col("v"), F.lit(0))) < F.lit(0.01))
          & F.col("u").eqNullSafe(F.col("gu"))).alias("passed")), "gold reconciliation")
     return [f"{layer}.{table}" for layer, table in dict.fromkeys(written)]

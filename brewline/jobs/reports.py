@@ -588,7 +588,7 @@ def gold_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.sum("total_units").cast("decimal(38,3)").alias("gold_units"),
         F.sum("total_net_value").cast("decimal(38,2)").alias("gold_net_value"))
     diff = (F.coalesce("gold_net_value", F.lit(0)) - F.coalesce("silver_net_value", F.lit(0))).cast("decimal(38,2)")
-    return s.crossJoin(g).select(
+    return integrity.combine_metrics(s, g).select(
         "silver_lines", "gold_rows", "silver_units", "gold_units", "silver_net_value", "gold_net_value",
         "silver_documents", diff.alias("value_difference"),
         ((F.abs(diff) < F.lit(0.01).cast("decimal(3,2)"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.parsing import percent_of
-from brewline.operators.integrity import flag_matches
+from brewline.operators.integrity import combine_metrics, flag_matches
 
 
 class CheckFailed(RuntimeError):
@@ -48,7 +48,7 @@ def check_totals_preserved(before: DataFrame, after: DataFrame, measure: str,
     a = after.agg(F.count(F.lit(1)).cast("bigint").alias("after_rows"), F.sum(measure).alias("after_value"))
     tol = F.lit(Decimal(tolerance))
     diff = F.coalesce(F.col("after_value"), F.lit(0)) - F.coalesce(F.col("before_value"), F.lit(0))
-    return b.crossJoin(a).select(
+    return combine_metrics(b, a).select(
         "before_rows", "after_rows", (F.col("after_rows") - F.col("before_rows")).cast("bigint").alias("row_difference"),
         "before_value", "after_value", diff.alias("value_difference"),
         (F.abs(diff) < tol).alias("passed"))

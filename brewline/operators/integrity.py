@@ -151,8 +151,8 @@ def join_fanout(fact: DataFrame, raw_dim: DataFrame, clean_dim: DataFrame, fact_
         return j.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias(name))
 
     total = fact.agg(F.count(F.lit(1)).cast("bigint").alias("invoice_rows"))
-    out = total.crossJoin(join_size(raw_dim, raw_key, "raw_join_rows")) \
-        .crossJoin(join_size(clean_dim, clean_key, "clean_join_rows"))
+    out = combine_metrics(total, join_size(raw_dim, raw_key, "raw_join_rows"),
+                          join_size(clean_dim, clean_key, "clean_join_rows"))
     return out.withColumn("difference", (F.col("raw_join_rows") - F.col("clean_join_rows")).cast("bigint"))
 
 
@@ -202,8 +202,12 @@ def orphan_summary(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
 
 def combine_metrics(*one_row_frames: DataFrame) -> DataFrame:
-    """Puts one-row aggregates side by side (a cross join of single rows)."""
-    out = one_row_frames[0]
+    """Puts one-row aggregates with distinct column names side by side, as one row.
+
+    The rows are stacked by column name (each filling only its own columns)
+    and collapsed with one aggregate, so no join is involved.
+    """
+    stacked = one_row_frames[0]
     for f in one_row_frames[1:]:
-        out = out.crossJoin(f)
-    return out
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.parsing import percent_of
+from brewline.operators.integrity import combine_metrics
 
 
 def count_where(cond: Column) -> Column:
@@ -43,8 +44,8 @@ def duplicate_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     By key, rows with a NULL key part are not unique, so they count as surplus.
     """
-    by_row = df.agg(F.count(F.lit(1)).alias("total_rows")).crossJoin(
-        df.distinct().agg(F.count(F.lit(1)).alias("unique_count")))
+    by_row = combine_metrics(df.agg(F.count(F.lit(1)).alias("total_rows")),
+                             df.distinct().agg(F.count(F.lit(1)).alias("unique_count")))
     all_present = F.lit(True)
     for k in keys:
         all_present = all_present & F.col(k).isNotNull()
@@ -137,23 +138,23 @@ def share_of_total(df: DataFrame, segment: Column, segments: Sequence[str],
                    key: str, measure: str) -> DataFrame:
     """Per segment: distinct keys, rows, summed measure and percentage of all rows.
 
-    Every listed segment appears, with zeros when it has no rows. The totals
-    come from a one-row aggregate rather than a window over the whole input.
+    Every listed segment appears, with zeros when it has no rows. The share is
+    a window sum over the aggregated segment rows (one per segment), never
+    over the detail rows.
     """
     agg = df.groupBy(segment.alias("segment")).agg(
         F.count_distinct(F.col(key)).alias("customers"), F.count(F.lit(1)).alias("row_count"),
         F.sum(measure).alias("net_value"))
-    spark = df.sparkSession
-    names = spark.range(len(segments)).select(
+    names = df.sparkSession.range(len(segments)).select(
         F.element_at(F.array(*[F.lit(s) for s in segments]), (F.col("id") + 1).cast("int")).alias("segment"))
-    total = df.agg(F.count(F.lit(1)).alias("__all"))
     measure_type = df.schema[measure].dataType
-    return names.join(agg, "segment", "left").crossJoin(total).select(
+    rows = F.coalesce("row_count", F.lit(0)).cast("bigint")
+    return names.join(agg, "segment", "left").select(
         "segment",
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        rows.alias("row_count"),
         F.coalesce("net_value", F.lit(0).cast(measure_type)).alias("net_value"),
-        percent_of(F.coalesce("row_count", F.lit(0)), F.col("__all")).alias("pct_of_rows"))
+        percent_of(rows, F.sum(rows).over(Window.partitionBy())).alias("pct_of_rows"))
 
 
 def load_audit(df: DataFrame, batch_col: str, date_col: str, optional: Mapping[str, str],
