@@ -12,9 +12,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewline.jobs.context import Run
 from brewline.operators.checks import check_join_coverage, check_row_count, check_totals_preserved, enforce
+from brewline.operators.integrity import combine_metrics
 from brewline.plans import bronze, gold
 from brewline.storage import LayerStore
 
@@ -166,29 +168,36 @@ def gold_dim_distributor(spark: SparkSession, landing_dir: str, batch_id: str |
 
 
 def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The customer repair, in its fixed order, on stored tables.
+    """The customer repair, in its fixed order.
 
-    1. store the unrepaired invoice fact (unless ``facts`` is that stored
-       table already) and the outlet dimension (with its unknown member);
-    2. quarantine unresolved lines from the *unrepaired* fact, so a rerun
+    1. stage the unrepaired invoice lines (``facts``, else the run's
+       invoices) and store the outlet dimension with its unknown member;
+    2. quarantine unresolved lines from the *unrepaired* lines, so a rerun
        keeps the original keys;
-    3. replace the fact with its repaired version (staged, since it reads
-       the table it replaces);
-    4. prove value conservation, zero orphans and an unchanged row count,
-       stopping the run on failure.
+    3. prove, in one pass, that the repair keeps every row and the net value
+       (difference below 0.01) and leaves no line without an outlet, and stop
+       the run otherwise;
+    4. replace silver ``fact_billing`` with the repaired lines. They are read
+       from the staged copy, so the table is never read while it is replaced.
     """
     t = run.tables()
-    if facts is None:
-        facts = t.overwrite(run.invoices(), "silver", "fact_billing")
+    unrepaired = t.stage(facts if facts is not None else run.invoices(), "silver", "fact_billing_unrepaired")
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
-    quarantine = t.overwrite(gold.quarantine_unresolved(facts, dim, run.at), "silver",
+    quarantine = t.overwrite(gold.quarantine_unresolved(unrepaired, dim, run.at), "silver",
                              "quarantine_unresolved_customer")
-    staged = t.stage(gold.repair_billing(facts, dim), "silver", "fact_billing")
-    value_check = enforce(check_totals_preserved(facts, staged, "net_value"), "net value preserved")
-    enforce(check_row_count(staged, value_check["before_rows"]), "repaired row count")
-    enforce(check_join_coverage(staged, dim, "customer_id", "outlet_id"), "outlet coverage")
-    repaired = t.overwrite(staged, "silver", "fact_billing")
-    return {"fact_billing": repaired, "dim_outlet": dim, "quarantine": quarantine}
+    repaired = gold.repair_billing(unrepaired, dim)
+    enforce(repair_evidence(unrepaired, repaired, dim), "customer repair")
+    fact = t.overwrite(repaired, "silver", "fact_billing")
+    return {"fact_billing": fact, "dim_outlet": dim, "quarantine": quarantine}
+
+
+def repair_evidence(before: DataFrame, after: DataFrame, dim: DataFrame) -> DataFrame:
+    """One row: value conservation, unchanged row count and outlet coverage of a repair, and whether all hold."""
+    value = check_totals_preserved(before, after, "net_value").withColumnRenamed("passed", "value_preserved")
+    coverage = check_join_coverage(after, dim, "customer_id", "outlet_id").withColumnRenamed("passed", "fully_covered")
+    both = combine_metrics(value, coverage)
+    return both.withColumn("passed", F.col("value_preserved") & F.col("fully_covered")
+                           & (F.col("row_difference") == 0))
 
 
 def billing_customer_repair(spark: SparkSession, landing_dir: str, at: datetime | None = None,

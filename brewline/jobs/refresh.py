@@ -7,12 +7,12 @@ leaves the earlier layers intact. The order is part of the semantics:
 1. bronze loads of all seven feeds (append tables are reloaded in full, so a
    rerun never doubles them; the order stream adds only unseen lines);
 2. the bronze billing row-count check, which stops the run on a mismatch;
-3. silver cleaning of billing (invoices and credit memos), customers,
-   materials, products, orders and distributors;
+3. silver cleaning of billing (credit memos stored; invoices staged for the
+   repair), customers, materials, products, orders and distributors;
 4. the outlet dimension with its unknown member;
 5. the quarantine, from the unrepaired invoices;
 6. the customer repair, with value-conservation, coverage and row-count
-   checks;
+   checks, which stores the repaired invoices as silver ``fact_billing``;
 7. the daily fact, product, distributor and date dimensions;
 8. the gold reconciliation check.
 """
@@ -79,7 +79,7 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
 
     # 3. silver
     settled = silver.settle_billing_versions(silver.clean_billing(sap))
-    put(silver.billing_facts(settled, "F2"), "silver", "fact_billing")
+    invoices = silver.billing_facts(settled, "F2")
     put(silver.billing_facts(settled, "G2"), "silver", "fact_credit_memo")
     customers = put(silver.clean_customers(kna1), "silver", "kna1_customer")
     put(silver.clean_materials(mara), "silver", "mara_material")
@@ -89,8 +89,8 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
 
     # 4-6. outlets, quarantine and repair (the repair job stores and checks its own tables)
     stored = Run(spark, landing_dir, b, at, t).use("customers", customers)
-    repaired = repair_customers(stored, facts=t.read("silver", "fact_billing"))["fact_billing"]
-    written += [("gold", "dim_outlet"), ("silver", "quarantine_unresolved_customer")]
+    repaired = repair_customers(stored, facts=invoices)["fact_billing"]
+    written += [("gold", "dim_outlet"), ("silver", "quarantine_unresolved_customer"), ("silver", "fact_billing")]
 
     # 7. gold facts and dimensions
     fact = put(gold.build_fact_sales_daily(repaired), "gold", "fact_sales_daily")

@@ -136,3 +136,17 @@ def test_no_window_without_partitioning_over_detail_rows(spark):
     run = Run(spark, data_dir("sf0.001"))
     for df in (run.invoices(), run.dim_outlet(), run.orders()):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_repair_evidence_stops_on_a_lost_row_or_orphan(spark):
+    from brewline.jobs.layers import repair_evidence
+
+    fact = spark.createDataFrame([("d1", "A", Decimal("1.00")), ("d2", None, Decimal("0.00"))],
+                                 "billing_doc string, customer_id string, net_value decimal(15,2)")
+    dim = spark.createDataFrame([("A",), ("UNKNOWN",)], "outlet_id string")
+    good = gold.repair_billing(fact, dim)
+    assert checks.enforce(repair_evidence(fact, good, dim), "repair")["orphan_rows"] == 0
+    with pytest.raises(checks.CheckFailed):
+        checks.enforce(repair_evidence(fact, good.filter(F.col("billing_doc") == "d1"), dim), "repair")
+    with pytest.raises(checks.CheckFailed):
+        checks.enforce(repair_evidence(fact, fact, dim), "repair")
