@@ -28,6 +28,27 @@ def landed_path(landing_dir: str, feed: str) -> str:
     return os.path.join(landing_dir, f"{feed}.parquet")
 
 
-def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    """Scans one landed feed; filters and projections reach the Parquet scan."""
-    return spark.read.parquet(landed_path(landing_dir, feed))
+def read_landed(spark: SparkSession, landing_dir: str, feed: str, spread_min_bytes: int | None = 4 << 20) -> DataFrame:
+    """Scans one landed feed; filters and projections reach the Parquet scan.
+
+    A feed that arrives as fewer read splits than the cluster has cores (one
+    large unsplittable file or row group) is spread round-robin over the
+    cores before the CPU-heavy cleaning, provided it holds at least
+    ``spread_min_bytes``. A feed of many files already reads in parallel and
+    is left alone, so at scale this adds no shuffle. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    path = landed_path(landing_dir, feed)
+    df = spark.read.parquet(path)
+    if spread_min_bytes is None:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and _stored_bytes(spark, path) >= spread_min_bytes:
+        return df.repartition(cores)
+    return df
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
