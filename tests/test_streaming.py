@@ -106,3 +106,16 @@ def test_order_streams_match_batch_after_restart(spark, scratch_dir):
     assert first.count() < bronze.count() == landed.count()
     assert bronze.select("sync_id").distinct().count() == landed.count()
     assert "promoCode" in bronze.columns
+
+
+def test_incremental_merge_one_date_at_a_time(spark, scratch_dir):
+    source = spark.read.parquet(os.path.join(data_dir("odd"), "billing_lines.parquet"))
+    dates = sorted(r.ingest_date for r in source.select("ingest_date").distinct().collect())[:12]
+    landing = os.path.join(scratch_dir, "landing")
+    source.filter(F.col("ingest_date").isin(dates)).write.parquet(os.path.join(landing, "billing_lines.parquet"))
+    store = _store(spark, scratch_dir)
+    got = billing.billing_incremental_merge(spark, landing, store=store, dates_per_step=1)
+    want = Run(spark, landing).invoices()
+    assert _rows(got) == _rows(want)
+    ledger = store.read("silver", "merged_landing_dates")
+    assert ledger.count() == len(dates) == ledger.distinct().count()
