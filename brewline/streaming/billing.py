@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,16 @@ def publish_invoice_view(versions: KeyedTable, view: str = "fact_billing") -> Da
 
 
 def merge_billing_batch(raw_batch: DataFrame, versions: KeyedTable, keep_previous: bool = False):
-    """Cleans one batch of raw billing lines and merges it into the version table."""
-    return versions.merge(clean_billing(raw_batch), keep_previous)
+    """Cleans one batch of raw billing lines and merges it into the version table.
+
+    The cleaned batch is used twice (its buckets, then the settle), so it is
+    kept in memory and on disk for the duration of the merge.
+    """
+    clean = clean_billing(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return versions.merge(clean, keep_previous)
+    finally:
+        clean.unpersist()
 
 
 def _checkpoint(store: LayerStore, name: str) -> str:
@@ -145,7 +154,13 @@ def stream_daily_sales_totals(spark: SparkSession, landing_dir: str, store: Laye
     table = "daily_sales_totals"
 
     def update(batch: DataFrame, epoch: int) -> None:
-        clean = clean_billing(batch)
+        clean = clean_billing(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _update_totals(clean)
+        finally:
+            clean.unpersist()
+
+    def _update_totals(clean: DataFrame) -> None:
         keys = clean.select(*BILLING_KEY).distinct()
         previous, settled = versions.merge(clean, keep_previous=True)
         if settled is None:
