@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: what several queries return, stated independently of Spark.
+"""DuckDB SQL stating what several queries return, independently of Spark.
 
 Each ``brewline/sql/<query>.sql`` file is named after the query it states
 and runs over the landed feeds registered as views under their feed names.
@@ -59,7 +59,7 @@ def query(name: str) -> str:
 
 
 def all_queries() -> dict[str, str]:
-    """Query name to complete SQL, for every reference SQL file shipped with the library."""
+    """Query name to complete SQL, for every SQL file shipped with the library."""
     names = sorted(f.name[:-4] for f in resources.files("brewline.sql").iterdir()
                    if f.name.endswith(".sql") and not f.name.startswith("_"))
     return {n: query(n) for n in names}

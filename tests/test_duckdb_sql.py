@@ -1,10 +1,10 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with DuckDB SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from brewline import reference_sql
+from brewline import duckdb_sql
 from brewline.jobs import extras, layers, reports
 from tests.compare import diff_summary, duckdb_rows, normalise
 from tests.conftest import data_dir
@@ -76,16 +76,16 @@ QUERIES = {
 }
 
 
-def test_every_reference_sql_is_checked():
-    assert set(reference_sql.all_queries()) <= set(QUERIES)
+def test_every_sql_file_is_checked():
+    assert set(duckdb_sql.all_queries()) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_duckdb_sql(spark, name, folder):
     landing = data_dir(folder)
     df = QUERIES[name](spark, landing)
-    cols, expected = duckdb_rows(reference_sql.query(name), landing)
+    cols, expected = duckdb_rows(duckdb_sql.query(name), landing)
     assert df.columns == cols
     got = normalise(tuple(r) for r in df.collect())
     want = normalise(expected)

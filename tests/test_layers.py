@@ -10,7 +10,7 @@ import uuid
 import pandas as pd
 from pyspark.sql import functions as F
 
-from brewline import reference_sql
+from brewline import duckdb_sql
 from brewline.jobs import layers, refresh, reports
 from brewline.storage import LayerStore
 from tests.compare import duckdb_rows, normalise
@@ -74,10 +74,10 @@ def test_promoted_dimensions_carry_one_stamp(spark, scratch_dir):
     assert _rows(dist.drop("_transform_timestamp", "_batch_id")) == _rows(layers.silver_dim_distributor(spark, landing, store))
 
 
-def test_quarantine_matches_reference_and_stays_in_the_fact(spark, scratch_dir):
+def test_quarantine_matches_duckdb_and_stays_in_the_fact(spark, scratch_dir):
     landing, store = data_dir("odd"), _store(spark, scratch_dir)
     q = layers.quarantine_unresolved_customers(spark, landing, AT, store)
-    sql = reference_sql.prelude() + """SELECT billing_doc, billing_date, customer_id, material_id, plant,
+    sql = duckdb_sql.prelude() + """SELECT billing_doc, billing_date, customer_id, material_id, plant,
         distribution_channel, division, quantity, net_value, tax_amount,
         CASE WHEN customer_id IS NULL THEN 'NULL_CUSTOMER_ID' WHEN customer_id = '0000000000' THEN 'PLACEHOLDER_CUSTOMER_ID'
              WHEN customer_id = '#' THEN 'INVALID_CUSTOMER_ID' ELSE 'CUSTOMER_NOT_IN_MASTER_DATA' END AS reason
