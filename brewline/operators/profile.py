@@ -65,16 +65,19 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "versions") -
     return nonnull.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > 1)
 
 
-def duplicate_rows(df: DataFrame, key: str, name: str = "version_count") -> DataFrame:
+def duplicate_rows(df: DataFrame, key: str, name: str = "version_count", n_keys: int | None = None) -> DataFrame:
     """Every row whose (non-NULL) key occurs on two or more rows, with the key's row count.
 
     Keys are counted with a partial aggregation and the repeated ones joined
     back to the rows. Unlike a window count, which must hold all rows of a key
     in one task, the join lets adaptive execution split a key that holds a
-    large share of the rows across tasks.
+    large share of the rows across tasks. With ``n_keys``, only the first
+    ``n_keys`` repeated keys in key order are shown (an inspection sample).
     """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name)) \
         .filter(F.col(name) > 1)
+    if n_keys is not None:
+        counts = counts.orderBy(key).limit(n_keys)
     return df.join(counts, key, "inner").select(*df.columns, name)
 
 

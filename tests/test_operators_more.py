@@ -141,3 +141,37 @@ def test_store_append_widen_and_self_replace(spark, scratch_dir):
     assert [tuple(r) for r in store.read("bronze", "t").collect()] == [("b", "new")]
     store.append(spark.createDataFrame([("c", None)], "v string, extra string"), "bronze", "t")
     assert store.read("bronze", "t").count() == 2
+
+
+def test_duplicate_rows_can_show_the_first_keys_only(spark):
+    df = spark.createDataFrame([("k3", 1), ("k3", 2), ("k1", 1), ("k1", 2), ("k2", 1), ("k4", 1), ("k4", 2)],
+                               "k string, v int")
+    got = sorted((r.k, r.v) for r in profile.duplicate_rows(df, "k", n_keys=2).collect())
+    assert got == [("k1", 1), ("k1", 2), ("k3", 1), ("k3", 2)]
+
+
+def test_json_lines_stream_opens_fields_like_the_landed_reader(spark, scratch_dir):
+    import json as _json
+
+    from brewline.plans.bronze import discover_fields
+    from brewline.plans.silver import parse_order_bodies
+    from brewline.streaming.sources import stream_json_lines
+    from tests.compare import normalise
+    from tests.conftest import data_dir
+
+    syncs = spark.read.parquet(os.path.join(data_dir("odd"), "order_syncs.parquet"))
+    fields = discover_fields(syncs)
+    folder = os.path.join(scratch_dir, "orders")
+    os.makedirs(folder)
+    bodies = [r.body for r in syncs.orderBy("sync_id").collect()]
+    for part in range(3):
+        with open(os.path.join(folder, f"orders_{part}.jsonl"), "w") as f:
+            f.write("".join(b + "\n" for b in bodies[part::3]))
+    out = os.path.join(scratch_dir, "sink")
+    q = stream_json_lines(spark, folder, fields, max_files_per_trigger=1).writeStream.trigger(availableNow=True) \
+        .format("parquet").option("path", out).option("checkpointLocation", os.path.join(scratch_dir, "ck")).start()
+    q.awaitTermination()
+    got = spark.read.parquet(out).select(*fields, "_rescued_data")
+    want = parse_order_bodies(syncs, fields).select(*fields, "_rescued_data")
+    assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
+    assert _json.loads(bodies[0])["orderId"] in {r.orderId for r in got.collect()}
