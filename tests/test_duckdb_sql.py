@@ -90,3 +90,25 @@ def test_query_matches_duckdb_sql(spark, name, folder):
     got = normalise(tuple(r) for r in df.collect())
     want = normalise(expected)
     assert got == want, diff_summary(got, want)
+
+
+# DuckDB type names and the Spark types they stand for.
+_SPARK_TYPE = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date", "BOOLEAN": "boolean",
+               "DOUBLE": "double", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_sql_result_types_match_spark(spark, name):
+    import duckdb
+
+    from brewline.sources.landed import FEEDS
+
+    landing = data_dir("sf0.001")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for feed in FEEDS:
+        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{landing}/{feed}.parquet')")
+    rel = con.sql(duckdb_sql.query(name))
+    sql_types = [(c, _SPARK_TYPE.get(str(t), str(t).lower().replace(" ", ""))) for c, t in zip(rel.columns, rel.types)]
+    spark_types = [(f.name, f.dataType.simpleString()) for f in QUERIES[name](spark, landing).schema.fields]
+    assert sql_types == spark_types
