@@ -9,22 +9,46 @@ the upstream shuffles.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.jobs.context import Run
 from brewline.operators.checks import check_join_coverage, check_row_count, check_totals_preserved, enforce
 from brewline.operators.integrity import combine_metrics
+from brewline.operators.shape import is_test_record
 from brewline.plans import bronze, gold
+from brewline.plans.silver import billing_facts, clean_orders
 from brewline.storage import LayerStore
 
 
+log = logging.getLogger("brewline")
+
+
 def _run(spark, landing_dir, batch_id=None, at=None, store=None) -> Run:
     return Run(spark, landing_dir, batch_id or "", at, store)
 
 
+def _observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, tuple[str, Observation]]:
+    """Attaches named counts that Spark gathers while the frame is written (no extra pass)."""
+    obs = Observation(name)
+    return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), (name, obs)
+
+
+def _report(named: tuple[str, Observation]) -> dict:
+    """Logs the counts an observed write gathered, and returns them."""
+    name, obs = named
+    values = obs.get
+    log.info("%s: %s", name, values)
+    return values
+
+
+def _count_if(cond):
+    return F.sum(F.when(cond, 1).otherwise(0))
+
+
 # bronze -------------------------------------------------------------------------------------------
 
 def bronze_billing_load(spark: SparkSession, landing_dir: str, batch_id: str | None = None,
@@ -35,8 +59,14 @@ def bronze_billing_load(spark: SparkSession, landing_dir: str, batch_id: str | N
     With ``expected_rows`` the load stops (raises) when the stored count differs.
     """
     run = _run(spark, landing_dir, batch_id, at, store)
-    out = run.tables().overwrite(bronze.bronze_billing(run.raw("billing_lines"), run.batch_id, run.at),
-                                 "bronze", "sap_billing")
+    rows, audit = _observed(bronze.bronze_billing(run.raw("billing_lines"), run.batch_id, run.at), "bronze billing load",
+                            total_rows=F.count(F.lit(1)), first_landing=F.min("ingest_date"),
+                            last_landing=F.max("ingest_date"),
+                            loyalty_rows=_count_if(F.col("ZZLOYALTY_ID").isNotNull()),
+                            promo_rows=_count_if(F.col("ZZPROMO_CODE").isNotNull()),
+                            rescued_rows=_count_if(F.col("_rescued_data").isNotNull()))
+    out = run.tables().overwrite(rows, "bronze", "sap_billing")
+    _report(audit)
     if expected_rows is not None:
         enforce(check_row_count(out, expected_rows), "bronze billing row count")
     return out
@@ -46,8 +76,14 @@ def bronze_customer_load(spark: SparkSession, landing_dir: str, batch_id: str |
                          at: datetime | None = None, store: LayerStore | None = None) -> DataFrame:
     """Appends the customer extract to bronze ``kna1_customer``; returns the rows this load adds."""
     run = _run(spark, landing_dir, batch_id, at, store)
-    rows = bronze.bronze_customers(run.raw("customer_master"), run.batch_id, run.at)
-    return run.tables().append(rows, "bronze", "kna1_customer")
+    flag = F.trim(F.col("LOEVM"))
+    rows, audit = _observed(bronze.bronze_customers(run.raw("customer_master"), run.batch_id, run.at),
+                            "bronze customer load", total_rows=F.count(F.lit(1)),
+                            deleted_rows=_count_if(flag == "X"),
+                            active_rows=_count_if(F.coalesce(flag, F.lit("")) == ""))
+    out = run.tables().append(rows, "bronze", "kna1_customer")
+    _report(audit)
+    return out
 
 
 def bronze_material_load(spark: SparkSession, landing_dir: str, batch_id: str | None = None,
@@ -92,7 +128,15 @@ def silver_billing_clean(spark: SparkSession, landing_dir: str) -> DataFrame:
 def silver_invoice_facts(spark: SparkSession, landing_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Latest version of each invoice line, stored as silver ``fact_billing``."""
     run = _run(spark, landing_dir, store=store)
-    return run.tables().overwrite(run.invoices(), "silver", "fact_billing")
+    kept = ~is_test_record(F.col("customer_id"), F.col("quantity"))
+    t = F.col("billing_type")
+    settled, funnel = _observed(run.settled_billing(), "invoice cleaning steps",
+                                latest_versions=F.count(F.lit(1)), after_test_exclusion=_count_if(kept),
+                                invoices=_count_if(kept & (t == "F2")), credit_memos=_count_if(kept & (t == "G2")),
+                                other_types_dropped=_count_if(kept & ~F.coalesce(t.isin("F2", "G2"), F.lit(False))))
+    out = run.tables().overwrite(billing_facts(settled, "F2"), "silver", "fact_billing")
+    _report(funnel)
+    return out
 
 
 def silver_credit_memo_facts(spark: SparkSession, landing_dir: str, store: LayerStore | None = None) -> DataFrame:
@@ -128,7 +172,14 @@ def silver_dim_distributor(spark: SparkSession, landing_dir: str, store: LayerSt
 def silver_orders_clean(spark: SparkSession, landing_dir: str, store: LayerStore | None = None) -> DataFrame:
     """Latest non-pending sync per field order, stored as silver ``sfa_orders_clean``."""
     run = _run(spark, landing_dir, store=store)
-    return run.tables().overwrite(run.orders(), "silver", "sfa_orders_clean")
+    syncs, counts = _observed(run.order_rows(), "order cleaning steps", landed=F.count(F.lit(1)),
+                              pending_or_missing_dropped=_count_if(
+                                  ~F.coalesce(F.col("syncStatus") != "PENDING", F.lit(False))))
+    out = run.tables().overwrite(clean_orders(syncs), "silver", "sfa_orders_clean")
+    values = _report(counts)
+    log.info("order cleaning steps: older syncs dropped %s",
+             values.get("landed", 0) - values.get("pending_or_missing_dropped", 0) - out.count())
+    return out
 
 
 # gold ---------------------------------------------------------------------------------------------
