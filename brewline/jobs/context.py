@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewline.functions import vocab
 from brewline.plans import gold, silver
 from brewline.plans.bronze import discover_fields
 from brewline.sources.landed import read_landed
@@ -65,10 +66,10 @@ class Run:
         return self._get("settled_billing", lambda: silver.settle_billing_versions(self.clean_billing()))
 
     def invoices(self) -> DataFrame:
-        return self._get("invoices", lambda: silver.billing_facts(self.settled_billing(), "F2"))
+        return self._get("invoices", lambda: silver.billing_facts(self.settled_billing(), vocab.INVOICE_TYPE))
 
     def credit_memos(self) -> DataFrame:
-        return self._get("credit_memos", lambda: silver.billing_facts(self.settled_billing(), "G2"))
+        return self._get("credit_memos", lambda: silver.billing_facts(self.settled_billing(), vocab.CREDIT_MEMO_TYPE))
 
     def customers(self) -> DataFrame:
         return self._get("customers", lambda: silver.clean_customers(self.raw("customer_master")))

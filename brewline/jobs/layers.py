@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.functions import vocab
 from brewline.jobs.context import Run
 from brewline.operators.checks import check_join_coverage, check_row_count, check_totals_preserved, enforce
 from brewline.operators.integrity import combine_metrics
@@ -129,12 +130,12 @@ def silver_invoice_facts(spark: SparkSession, landing_dir: str, store: LayerStor
     """Latest version of each invoice line, stored as silver ``fact_billing``."""
     run = _run(spark, landing_dir, store=store)
     kept = ~is_test_record(F.col("customer_id"), F.col("quantity"))
-    t = F.col("billing_type")
+    t, inv, memo = F.col("billing_type"), vocab.INVOICE_TYPE, vocab.CREDIT_MEMO_TYPE
     settled, funnel = _observed(run.settled_billing(), "invoice cleaning steps",
                                 latest_versions=F.count(F.lit(1)), after_test_exclusion=_count_if(kept),
-                                invoices=_count_if(kept & (t == "F2")), credit_memos=_count_if(kept & (t == "G2")),
-                                other_types_dropped=_count_if(kept & ~F.coalesce(t.isin("F2", "G2"), F.lit(False))))
-    out = run.tables().overwrite(billing_facts(settled, "F2"), "silver", "fact_billing")
+                                invoices=_count_if(kept & (t == inv)), credit_memos=_count_if(kept & (t == memo)),
+                                other_types_dropped=_count_if(kept & ~F.coalesce(t.isin(inv, memo), F.lit(False))))
+    out = run.tables().overwrite(billing_facts(settled, inv), "silver", "fact_billing")
     _report(funnel)
     return out
 

@@ -24,6 +24,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.functions import vocab
 from brewline.jobs.context import Run
 from brewline.jobs.layers import repair_customers
 from brewline.operators.checks import check_row_count, enforce
@@ -79,8 +80,8 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
 
     # 3. silver
     settled = silver.settle_billing_versions(silver.clean_billing(sap))
-    invoices = silver.billing_facts(settled, "F2")
-    put(silver.billing_facts(settled, "G2"), "silver", "fact_credit_memo")
+    invoices = silver.billing_facts(settled, vocab.INVOICE_TYPE)
+    put(silver.billing_facts(settled, vocab.CREDIT_MEMO_TYPE), "silver", "fact_credit_memo")
     customers = put(silver.clean_customers(kna1), "silver", "kna1_customer")
     put(silver.clean_materials(mara), "silver", "mara_material")
     product = put(silver.build_dim_product(mara), "silver", "dim_product")

@@ -21,7 +21,6 @@ from brewline.functions.parsing import (
     offset_missing,
     parse_date,
     parse_eu_decimal,
-    percent_of,
 )
 from brewline.functions.text import is_standard_spelling, pad_key, standardize
 from brewline.jobs.context import Run
