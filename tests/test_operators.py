@@ -150,3 +150,19 @@ def test_repair_evidence_stops_on_a_lost_row_or_orphan(spark):
         checks.enforce(repair_evidence(fact, good.filter(F.col("billing_doc") == "d1"), dim), "repair")
     with pytest.raises(checks.CheckFailed):
         checks.enforce(repair_evidence(fact, fact, dim), "repair")
+
+
+def test_settling_limits_each_key_before_the_shuffle(spark):
+    plan = _plan(Run(spark, data_dir("sf0.001")).settled_billing())
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_hot_key_with_a_third_of_the_rows_settles_to_one_row(spark):
+    # made-up versions: one key carries a third of all rows
+    hot = [("D1", "10", dt.date(2024, 1, 1) + dt.timedelta(days=i % 40), f"v{i:04d}") for i in range(600)]
+    cold = [(f"D{i}", "10", dt.date(2024, 2, 1), "x") for i in range(2, 1202)]
+    df = spark.createDataFrame(hot + cold, "doc string, line string, d date, v string").repartition(16)
+    out = dedup.keep_latest(df, ["doc", "line"], [F.col("d").desc_nulls_last()])
+    rows = {r.doc: r for r in out.collect()}
+    assert len(rows) == 1201
+    assert rows["D1"].d == dt.date(2024, 2, 9) and rows["D1"].v == "v0039"
