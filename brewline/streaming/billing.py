@@ -28,10 +28,10 @@ from brewline.streaming.sources import stream_landed
 
 
 def billing_versions(store: LayerStore, table: str = "billing_line_versions", layer: str = "silver",
-                     buckets: int = 16) -> KeyedTable:
+                     buckets: int = 16, sort_by: tuple[str, ...] = ()) -> KeyedTable:
     """Latest version per (billing_doc, line_item): latest changed_date, NULL last, then all columns."""
     return KeyedTable(store, layer, table, list(BILLING_KEY),
-                      lambda: [F.col("changed_date").desc_nulls_last()], buckets)
+                      lambda: [F.col("changed_date").desc_nulls_last()], buckets, sort_by=sort_by)
 
 
 def publish_invoice_view(versions: KeyedTable, view: str = "fact_billing") -> DataFrame:
@@ -142,15 +142,16 @@ def stream_daily_sales_totals(spark: SparkSession, landing_dir: str, store: Laye
                               max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
     """Maintains invoiced totals per billing date while billing files stream in.
 
-    Each micro-batch is merged into the job's own version table; the dates
-    whose totals can change are those of the lines' previous and new
-    versions. Only those dates are recomputed (from invoice lines of that
-    date), and the totals table, one row per date, is rewritten with the old
-    rows of other dates kept. Replaying a batch recomputes the same dates to
-    the same values.
+    Each micro-batch is merged into the job's own version table, whose bucket
+    files are sorted by billing date; the dates whose totals can change are
+    those of the lines' previous and new versions. Only those dates are
+    recomputed, through a date filter that Parquet statistics use to skip the
+    row groups of other dates, and the totals table, one row per date, is
+    rewritten with the rows of other dates kept. Replaying a batch recomputes
+    the same dates to the same values.
     """
     t = store or LayerStore(spark)
-    versions = billing_versions(t, "daily_totals_line_versions", "gold", buckets)
+    versions = billing_versions(t, "daily_totals_line_versions", "gold", buckets, sort_by=("billing_date",))
     table = "daily_sales_totals"
 
     def update(batch: DataFrame, epoch: int) -> None:
@@ -168,13 +169,17 @@ def stream_daily_sales_totals(spark: SparkSession, landing_dir: str, store: Laye
         dates = settled.join(keys, list(BILLING_KEY), "left_semi").select("billing_date")
         if previous is not None:
             dates = dates.unionByName(previous.join(keys, list(BILLING_KEY), "left_semi").select("billing_date"))
-        dates = dates.distinct().withColumnRenamed("billing_date", "__d")
-        invoices = billing_facts(versions.read(), vocab.INVOICE_TYPE)
-        touched = invoices.join(dates, invoices["billing_date"].eqNullSafe(dates["__d"]), "left_semi")
-        fresh = _daily_totals(touched)
+        # the dates a batch can change: at most one row per calendar day reaches the driver
+        changed = sorted({r.billing_date for r in dates.distinct().collect()}, key=lambda d: (d is None, d))
+        known = [d for d in changed if d is not None]
+        on_changed = F.col("billing_date").isin(known) if known else F.lit(False)
+        if None in changed:
+            on_changed = on_changed | F.col("billing_date").isNull()
+        # a literal date filter reaches the Parquet scan; files are sorted by date, so row groups of other dates are skipped
+        invoices = billing_facts(versions.read().filter(on_changed), vocab.INVOICE_TYPE)
+        fresh = _daily_totals(invoices)
         if t.exists("gold", table):
-            kept = t.read("gold", table)
-            kept = kept.join(dates, kept["billing_date"].eqNullSafe(dates["__d"]), "left_anti")
+            kept = t.read("gold", table).filter(~F.coalesce(on_changed, F.lit(False)))
             t.replace(kept.unionByName(fresh), "gold", table)
         else:
             t.overwrite(fresh, "gold", table)
