@@ -1,5 +1,5 @@
 """Sources: landed feed tables and the raw file formats they come from."""
 
-from brewline.sources.landed import FEEDS, landed_path, read_landed
+from brewline.sources.landed import FEEDS, landed_path, read_landed, spread_narrow
 
-__all__ = ["FEEDS", "landed_path", "read_landed"]
+__all__ = ["FEEDS", "landed_path", "read_landed", "spread_narrow"]

@@ -31,24 +31,40 @@ def landed_path(landing_dir: str, feed: str) -> str:
 def read_landed(spark: SparkSession, landing_dir: str, feed: str, spread_min_bytes: int | None = 4 << 20) -> DataFrame:
     """Scans one landed feed; filters and projections reach the Parquet scan.
 
-    A feed that arrives as fewer read splits than the cluster has cores (one
-    large unsplittable file or row group) is spread round-robin over the
-    cores before the CPU-heavy cleaning, provided it holds at least
-    ``spread_min_bytes``. A feed of many files already reads in parallel and
-    is left alone, so at scale this adds no shuffle. Filters and column
-    pruning still reach the scan below the repartition.
+    The scan is passed through :func:`spread_narrow`, so a large feed that
+    arrives as a single split is cleaned on all cores.
     """
-    path = landed_path(landing_dir, feed)
-    df = spark.read.parquet(path)
-    if spread_min_bytes is None:
-        return df
+    df = spark.read.parquet(landed_path(landing_dir, feed))
+    return df if spread_min_bytes is None else spread_narrow(df, spread_min_bytes)
+
+
+def spread_narrow(df: DataFrame, min_bytes: int = 4 << 20) -> DataFrame:
+    """Spreads rows round-robin over the cores when they arrive as fewer splits than cores.
+
+    A large unsplittable file or single row group is read by one task; the
+    CPU-heavy cleaning after it then runs on one core. Only when the frame has
+    fewer partitions than the cluster has cores, and its input files hold at
+    least ``min_bytes``, are the rows spread. A feed of many files already
+    reads in parallel and is left alone, so at scale this adds no shuffle.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _stored_bytes(spark, path) >= spread_min_bytes:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return df
+    if _stored_bytes(spark, files) < min_bytes:
+        return df
+    return df.repartition(cores)
 
 
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jpath).getLength())
+def _stored_bytes(spark: SparkSession, paths) -> int:
+    total = 0
+    for path in paths:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        total += int(fs.getFileStatus(jpath).getLen())
+    return total

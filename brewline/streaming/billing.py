@@ -21,7 +21,7 @@ from brewline.functions import vocab
 from brewline.jobs.context import Run
 from brewline.plans import bronze
 from brewline.plans.silver import BILLING_KEY, billing_facts, clean_billing
-from brewline.sources.landed import read_landed
+from brewline.sources.landed import read_landed, spread_narrow
 from brewline.storage import LayerStore, _quote
 from brewline.streaming.keyed import BUCKET, KeyedTable
 from brewline.streaming.sources import stream_landed
@@ -53,7 +53,7 @@ def merge_billing_batch(raw_batch: DataFrame, versions: KeyedTable, keep_previou
     The cleaned batch is used twice (its buckets, then the settle), so it is
     kept in memory and on disk for the duration of the merge.
     """
-    clean = clean_billing(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_billing(spread_narrow(raw_batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return versions.merge(clean, keep_previous)
     finally:
@@ -155,7 +155,7 @@ def stream_daily_sales_totals(spark: SparkSession, landing_dir: str, store: Laye
     table = "daily_sales_totals"
 
     def update(batch: DataFrame, epoch: int) -> None:
-        clean = clean_billing(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        clean = clean_billing(spread_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _update_totals(clean)
         finally:
