@@ -4,7 +4,9 @@ Each job takes ``(spark, landing_dir)`` plus optional run settings, writes
 its table(s) through :class:`~brewline.storage.LayerStore`, and returns the
 stored table. Returning the stored table rather than the plan that built it
 cuts the lineage: downstream steps read written Parquet and never recompute
-the upstream shuffles.
+the upstream shuffles. Loads and cleaning jobs attach ``observe`` metrics
+(rows landed, lines dropped at each cleaning step) that Spark gathers during
+the write, and log them to the ``brewline`` logger.
 """
 
 from __future__ import annotations
