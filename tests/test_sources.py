@@ -172,3 +172,23 @@ def test_landing_inventory_counts_files_and_bytes(spark, scratch_dir):
     inv = {r.folder.rsplit("/", 1)[-1]: (r.files, r.bytes) for r in
            files.landing_inventory(spark, os.path.join(scratch_dir, "land")).collect()}
     assert inv == {"a": (2, 3), "b": (3, 6)}
+
+
+def test_header_census_counts_files_per_layout(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "feed")
+    os.makedirs(root)
+    # made-up extract files: two layouts, one of them also gzip-compressed
+    layouts = {"A|B|C": 3, "C|A|B|D": 2}
+    n = 0
+    for header, count in layouts.items():
+        for _ in range(count):
+            body = header + "\n1|2|3\n"
+            if n % 2:
+                with gzip.open(os.path.join(root, f"f{n}.csv.gz"), "wt") as f:
+                    f.write(body)
+            else:
+                with open(os.path.join(root, f"f{n}.csv"), "w") as f:
+                    f.write(body)
+            n += 1
+    got = {r.header: (r.header_length, r.files) for r in files.header_census(spark, os.path.join(root, "*")).collect()}
+    assert got == {h: (len(h), c) for h, c in layouts.items()}
