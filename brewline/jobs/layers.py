@@ -137,7 +137,7 @@ def silver_invoice_facts(spark: SparkSession, landing_dir: str, store: LayerStor
                                 latest_versions=F.count(F.lit(1)), after_test_exclusion=_count_if(kept),
                                 invoices=_count_if(kept & (t == inv)), credit_memos=_count_if(kept & (t == memo)),
                                 other_types_dropped=_count_if(kept & ~F.coalesce(t.isin(inv, memo), F.lit(False))))
-    out = run.tables().overwrite(billing_facts(settled, inv), "silver", "fact_billing")
+    out = run.tables().overwrite(billing_facts(settled, inv), "silver", "fact_billing", cluster_by=("billing_date",))
     _report(funnel)
     return out
 
@@ -241,7 +241,7 @@ def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, Data
                              "quarantine_unresolved_customer")
     repaired = gold.repair_billing(unrepaired, dim)
     enforce(repair_evidence(unrepaired, repaired, dim), "customer repair")
-    fact = t.overwrite(repaired, "silver", "fact_billing")
+    fact = t.overwrite(repaired, "silver", "fact_billing", cluster_by=("billing_date",))
     return {"fact_billing": fact, "dim_outlet": dim, "quarantine": quarantine}
 
 
@@ -273,7 +273,8 @@ def quarantine_unresolved_customers(spark: SparkSession, landing_dir: str, at: d
 def _fact_sales_daily(spark, landing_dir, layout, expected_rows, store) -> DataFrame:
     run = _run(spark, landing_dir, store=store)
     repaired = repair_customers(run)["fact_billing"]
-    out = run.tables().overwrite(gold.build_fact_sales_daily(repaired, layout), "gold", "fact_sales_daily")
+    out = run.tables().overwrite(gold.build_fact_sales_daily(repaired, layout), "gold", "fact_sales_daily",
+                                 cluster_by=("billing_date",))
     if expected_rows is not None:
         enforce(check_row_count(out, expected_rows), "daily fact row count")
     return out

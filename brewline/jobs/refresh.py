@@ -94,7 +94,8 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
     written += [("gold", "dim_outlet"), ("silver", "quarantine_unresolved_customer"), ("silver", "fact_billing")]
 
     # 7. gold facts and dimensions
-    fact = put(gold.build_fact_sales_daily(repaired), "gold", "fact_sales_daily")
+    fact = t.overwrite(gold.build_fact_sales_daily(repaired), "gold", "fact_sales_daily", cluster_by=("billing_date",))
+    written.append(("gold", "fact_sales_daily"))
     put(gold.promote_dimension(product, b, at), "gold", "dim_product")
     put(gold.promote_dimension(distributor, b, at), "gold", "dim_distributor")
     put(gold.build_dim_date(cal), "gold", "dim_date")

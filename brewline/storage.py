@@ -66,10 +66,16 @@ class LayerStore:
         return self.spark.table(n)
 
     # writes ---------------------------------------------------------------
-    def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Full refresh: replaces rows and schema; returns the stored table."""
+    def overwrite(self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+        """Full refresh: replaces rows and schema; returns the stored table.
+
+        ``cluster_by`` sorts rows within each output file (no shuffle), so the
+        Parquet row-group statistics of those columns let readers skip data.
+        """
         n = self.name(layer, table)
         self.drop(layer, table)
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("overwrite").format("parquet").option("path", self.path(layer, table)).saveAsTable(n)
         return self.read(layer, table)
 
