@@ -175,3 +175,13 @@ def test_json_lines_stream_opens_fields_like_the_landed_reader(spark, scratch_di
     want = parse_order_bodies(syncs, fields).select(*fields, "_rescued_data")
     assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
     assert _json.loads(bodies[0])["orderId"] in {r.orderId for r in got.collect()}
+
+
+def test_scratch_lives_in_the_shared_checkpoint_folder_per_store(spark, scratch_dir):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    a, b = _store(spark, scratch_dir), _store(spark, os.path.join(scratch_dir, "other"))
+    assert a.scratch.startswith(os.path.join(shared, "brewline"))
+    assert a.scratch != b.scratch
+    assert a.checkpoint_location("orders").startswith(a.scratch)
+    staged = a.stage(spark.range(5), "silver", "t")
+    assert staged.count() == 5
