@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import lattice, near_duplicates
+from brewline.llm import lattice, near_duplicates, packing, staging
 
 
 def fold(folds: int) -> Column:
@@ -26,3 +26,10 @@ def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, by pairs of words."""
     return near_duplicates.near_duplicates(documents(spark, folder), words=2)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.tokenized_pieces(documents(spark, folder), packing.byte_tokenizer())
+    checked = staging.stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.pack(checked).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
