@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import lattice, near_duplicates, packing, staging
+from brewline.llm import lattice, mixing, near_duplicates, packing, staging, vector_search
 
 
 def fold(folds: int) -> Column:
@@ -33,3 +33,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.tokenized_pieces(documents(spark, folder), packing.byte_tokenizer())
     checked = staging.stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(checked).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents repeated so that the sources' sizes are halfway to even, in random order."""
+    return mixing.mix_sources(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best other vectors for every hundredth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
