@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import lattice, mixing, near_duplicates, packing, staging, vector_search
+from brewline.llm import byte_network, language_mixture, lattice, mixing, near_duplicates, packing, staging, toxicity, vector_search
 
 
 def fold(folds: int) -> Column:
@@ -44,3 +44,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best other vectors for every hundredth vector."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents to learn from: two thirds of them."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(fold(3) != 1)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by the byte network."""
+    scored = byte_network.score_quality(documents(spark, folder), labels(spark, folder))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    scored = toxicity.score_toxicity(documents(spark, folder), labels(spark, folder))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned on four fifths of them."""
+    found = language_mixture.identify_languages(documents(spark, folder), fold(5) != 0)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
