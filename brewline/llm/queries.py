@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import byte_network, language_mixture, lattice, mixing, near_duplicates, packing, staging, toxicity, vector_search
+from brewline.llm import byte_network, language_mixture, lattice, mixing, near_duplicates, packing, personal_data, staging, toxicity, vector_search
 
 
 def fold(folds: int) -> Column:
@@ -68,3 +68,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of every document, learned on four fifths of them."""
     found = language_mixture.identify_languages(documents(spark, folder), fold(5) != 0)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(documents(spark, folder).select("doc_id", "text")).drop("text")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("fixed_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("fixed_spans"), 256).alias("base_sha256"), joined("personal_spans").alias("spans"))
