@@ -13,6 +13,10 @@ def shared_folder(spark: SparkSession) -> str:
     return named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staging"
 
 
+#: Rows that a Python task holds at a time. Rows with whole texts or sets are long, so few of them fill its memory.
+BATCH_ROWS = "1000"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder in the shared folder and reads it back.
 
@@ -20,5 +24,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     the shared folder is cleaned, since the returned frame reads them.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, BATCH_ROWS)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(key, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
