@@ -45,7 +45,7 @@ def _parse_one_format(c: Column, fmt: str) -> Column:
     if not digits_only or min(parts.values()) < 0 or len(fmt.replace("yyyy", "").replace("MM", "").replace("dd", "")) \
             != len([ch for ch in fmt if not ch.isalpha()]):
         return F.try_to_date(c, fmt)
-    shape = "^" + "".join("[0-9]" if ch in "yMd" else re.escape(ch) for ch in fmt) + "$"
+    shape = "^" + "".join("[0-9]" if ch in "yMd" else re.escape(ch) for ch in fmt) + r"\z"
     year = F.substring(c, parts["yyyy"] + 1, 4)
     iso = F.concat(year, F.lit("-"), F.substring(c, parts["MM"] + 1, 2), F.lit("-"), F.substring(c, parts["dd"] + 1, 2))
     return F.when(c.rlike(shape), iso.try_cast("date"))

@@ -265,7 +265,7 @@ def quarantine_unresolved_customers(spark: SparkSession, landing_dir: str, at: d
     """Unresolved invoice lines with a reason, stored as silver ``quarantine_unresolved_customer``."""
     run = _run(spark, landing_dir, None, at, store)
     t = run.tables()
-    facts = t.overwrite(run.invoices(), "silver", "fact_billing")
+    facts = t.stage(run.invoices(), "silver", "fact_billing_unrepaired")
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
     return t.overwrite(gold.quarantine_unresolved(facts, dim, run.at), "silver", "quarantine_unresolved_customer")
 

@@ -14,9 +14,6 @@ settings, which :func:`configure` applies to any session:
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -45,23 +42,3 @@ def build_session(app_name: str = "brewline", master: str | None = None,
     for k, v in {**DEFAULTS, **(conf or {})}.items():
         b = b.config(k, v)
     return configure(b.getOrCreate())
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Only where none is set (a local session, as in tests) is a fresh local
-    folder chosen and set.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="brewline-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
-
-
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder, for staged tables and stream checkpoints."""
-    return os.path.join(checkpoint_dir(spark), *parts)

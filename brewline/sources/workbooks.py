@@ -89,25 +89,34 @@ def _decoder(width: int, sheet: int):
     return decode
 
 
+def _widths(sheet: int):
+    def measure(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            yield pd.DataFrame({"width": [max((i + 1 for _, cells in decode_sheet(bytes(c), sheet) for i in cells), default=0)
+                                          for c in pdf["content"]]})
+    return measure
+
+
 def read_workbooks(spark: SparkSession, glob: str, sheet: int = 0, width: int = 7) -> DataFrame:
     """A folder of workbooks as headerless text rows: file, 1-based sheet row and positional cells.
 
-    Empty cells read NULL; blank rows up to the last used row are kept.
+    Every cell is kept: there are at least ``width`` cell columns, and more where a sheet is wider. Empty cells
+    read NULL; blank rows up to the last used row are kept.
     """
     files = spark.read.format("binaryFile").load(glob).select("path", "content")
+    width = max(width, files.mapInPandas(_widths(sheet), "width int").agg(F.max("width")).first()[0] or 0)
     schema = "file_name string, sheet_row int, " + ", ".join(f"col_{i:02d} string" for i in range(width))
     return files.mapInPandas(_decoder(width, sheet), schema)
 
 
-def _expand(max_depth: int, max_member_bytes: int):
+def _expand(max_depth: int):
     def members(archive: str, prefix: str, content: bytes, depth: int):
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             for info in zf.infolist():
                 if info.is_dir():
                     continue
-                if info.file_size > max_member_bytes:
-                    raise ValueError(f"{archive}: member {prefix}{info.filename} expands to {info.file_size} bytes, "
-                                     f"over the limit of {max_member_bytes}")
                 data = zf.read(info)
                 name = prefix + info.filename
                 if info.filename.lower().endswith(".zip") and depth < max_depth:
@@ -119,22 +128,19 @@ def _expand(max_depth: int, max_member_bytes: int):
         import pandas as pd
 
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(members(path, "", bytes(content), 1))
-            yield pd.DataFrame(rows, columns=["archive", "member", "size", "content"])
+                for member in members(path, "", bytes(content), 1):
+                    yield pd.DataFrame([member], columns=["archive", "member", "size", "content"])
     return expand
 
 
-def expand_archives(spark: SparkSession, glob: str, max_depth: int = 2,
-                    max_member_bytes: int = 1 << 30) -> DataFrame:
+def expand_archives(spark: SparkSession, glob: str, max_depth: int = 2) -> DataFrame:
     """Zip archives, including zips inside zips up to ``max_depth``, as one row per member file.
 
     A nested member's name is the path through its archives, joined by
-    ``!/``. A member that would expand beyond ``max_member_bytes`` stops the
-    job rather than being skipped.
+    ``!/``. A task holds one member at a time.
     """
     files = spark.read.format("binaryFile").load(glob).select("path", "content")
-    return files.mapInPandas(_expand(max_depth, max_member_bytes),
+    return files.mapInPandas(_expand(max_depth),
                              "archive string, member string, size long, content binary") \
         .withColumn("size", F.col("size").cast("bigint"))

@@ -13,16 +13,23 @@ Writes:
 * :meth:`LayerStore.replace` replaces a table with a query that may read the
   same table: the result is staged first, which also cuts its lineage.
 
-Parquet has no transactions: a replace is two steps, and a reader between
-them sees the old rows until the second completes.
+Every full write goes to a folder of its own, and the catalog points to it
+only once it is complete. A failed write leaves the old table readable, two
+jobs may write one table at once, and a frame that a write returned keeps its
+rows after later writes. A session without the table's catalog entry finds the
+last complete folder on disk. Old folders stay for running readers; remove
+them with the retention of the warehouse.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,11 +64,38 @@ class LayerStore:
         return os.path.join(self.root, layer, table)
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}")
+        return self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}") or self._recover(layer, table)
+
+    def _files(self, pattern: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [str(f.getPath()) for f in found or []]
+
+    def has_files(self, folder: str) -> bool:
+        return bool(self._files(f"{folder}/*.parquet"))
+
+    def _recover(self, layer: str, table: str) -> bool:
+        """Registers the last complete version that an earlier session wrote, if there is one."""
+        found = self._files(f"{self.path(layer, table)}/version-*/_SUCCESS")
+        if found:
+            self._point(layer, table, os.path.dirname(max(found)))
+        return bool(found)
+
+    def _point(self, layer: str, table: str, folder: str, schema: T.StructType | None = None) -> None:
+        """Makes the catalog entry lead to a complete folder, also while another job does the same."""
+        for attempt in range(20):
+            self.drop(layer, table)
+            try:
+                self.spark.catalog.createTable(self.name(layer, table), folder, "parquet", schema)
+                return
+            except AnalysisException as e:
+                if "ALREADY_EXISTS" not in str(e) or attempt == 19:
+                    raise
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Scans a stored layer table, refreshing cached file listings first."""
         n = self.name(layer, table)
+        self.exists(layer, table)
         self.spark.catalog.refreshTable(n)
         return self.spark.table(n)
 
@@ -72,20 +106,24 @@ class LayerStore:
         ``cluster_by`` sorts rows within each output file (no shuffle), so the
         Parquet row-group statistics of those columns let readers skip data.
         """
-        n = self.name(layer, table)
-        self.drop(layer, table)
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
-        df.write.mode("overwrite").format("parquet").option("path", self.path(layer, table)).saveAsTable(n)
-        return self.read(layer, table)
+        folder = f"{self.path(layer, table)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(folder)
+        self._point(layer, table, folder)
+        return self.spark.read.parquet(folder)
 
     def drop(self, layer: str, table: str) -> None:
         """Removes the catalog entry (table or view); the stored files stay."""
         n = self.name(layer, table)
         if not self.spark.catalog.tableExists(n):
             return
-        kind = self.spark.catalog.getTable(n).tableType
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {_quote(n)}")
+        try:
+            kind = self.spark.catalog.getTable(n).tableType
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {_quote(n)}")
+        except AnalysisException as e:
+            if "NOT_FOUND" not in str(e):  # another job has just dropped it
+                raise
 
     def register(self, layer: str, table: str, schema: T.StructType) -> None:
         """Creates the catalog entry over the table folder when it is missing."""
@@ -102,6 +140,21 @@ class LayerStore:
         df.select(*target).write.mode("append").format("parquet").insertInto(self.name(layer, table))
         return df
 
+    def stream_path(self, layer: str, table: str, feed: str) -> str:
+        return self.path(layer, f"{table}_{feed}")
+
+    def append_stream(self, rows: DataFrame, layer: str, table: str, feed: str) -> DataFrame:
+        """Appends all that a stream has to offer, each row once, and returns the feed's stored rows.
+
+        Every feed has a folder and a checkpoint of its own. The table is the feed that was appended last. Columns
+        of earlier runs stay, and read NULL where a run lacks them.
+        """
+        folder = self.stream_path(layer, table, feed)
+        rows.writeStream.trigger(availableNow=True).format("parquet").option("path", folder).option(
+            "checkpointLocation", self.checkpoint_location(f"{layer}_{table}_{feed}")).start().awaitTermination()
+        self._point(layer, table, folder, rows.schema)
+        return self.read(layer, table)
+
     def append_evolving(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append that first widens the table with columns it lacks; older rows read NULL."""
         self.register(layer, table, df.schema)
@@ -143,10 +196,10 @@ class LayerStore:
     def stage(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Writes a result to the scratch folder and reads it back, cutting its lineage.
 
-        Each staged name has one folder, overwritten by its next use.
+        Each use has a folder of its own, so jobs that run at once never meet.
         """
-        path = os.path.join(self.scratch, "staging", layer, name)
-        df.write.mode("overwrite").parquet(path)
+        path = os.path.join(self.scratch, "staging", layer, f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def checkpoint_location(self, name: str) -> str:
@@ -154,9 +207,5 @@ class LayerStore:
         return os.path.join(self.scratch, "streams", name)
 
     def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replaces a table with a result that may read that same table.
-
-        The result is staged first (cutting its lineage from the target),
-        then written over the target.
-        """
-        return self.overwrite(self.stage(df, layer, table), layer, table)
+        """Replaces a table with a result that may read that same table: its old folder stays as it is."""
+        return self.overwrite(df, layer, table)

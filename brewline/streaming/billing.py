@@ -1,194 +1,96 @@
 """Incremental and streaming maintenance of the silver invoice lines and daily totals.
 
-All three jobs settle billing line versions with :class:`KeyedTable`: the
-table ``silver.billing_line_versions`` keeps the latest version of every line
-of *any* type, so a late, older version can never resurrect a line, and a
-line whose latest version becomes a test line or another billing type drops
-out. ``silver.fact_billing`` is then a view over it with the invoice filter,
-so it is correct after every merge, including for buckets left without
-invoice lines.
+All three jobs append cleaned billing lines of *any* type to a version log of their own. So a late, older
+version never resurrects a line, and a line whose latest version is a test line or of another type drops out.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewline.functions import vocab
 from brewline.jobs.context import Run
 from brewline.plans import bronze
 from brewline.plans.silver import BILLING_KEY, billing_facts, clean_billing
-from brewline.sources.landed import read_landed, spread_narrow
-from brewline.storage import LayerStore, _quote
-from brewline.streaming.keyed import BUCKET, KeyedTable
-from brewline.streaming.sources import stream_landed
+from brewline.sources.landed import read_landed
+from brewline.storage import LayerStore
+from brewline.streaming.keyed import VersionLog, feed_id
+from brewline.streaming.sources import drain, stream_landed
 
 
-def billing_versions(store: LayerStore, table: str = "billing_line_versions", layer: str = "silver",
-                     buckets: int = 16, sort_by: tuple[str, ...] = ()) -> KeyedTable:
+def billing_log(store: LayerStore, job: str, landing_dir: str) -> VersionLog:
     """Latest version per (billing_doc, line_item): latest changed_date, NULL last, then all columns."""
-    return KeyedTable(store, layer, table, list(BILLING_KEY),
-                      lambda: [F.col("changed_date").desc_nulls_last()], buckets, sort_by=sort_by)
+    return VersionLog(store, job, landing_dir, BILLING_KEY, lambda: [F.col("changed_date").desc_nulls_last()])
 
 
-def publish_invoice_view(versions: KeyedTable, view: str = "fact_billing") -> DataFrame:
-    """(Re)defines ``silver.<view>`` as the kept invoice lines of the version table."""
-    spark = versions.store.spark
-    name = versions.store.name("silver", view)
-    versions.store.drop("silver", view)
-    cols = ", ".join(f"`{c}`" for c in versions.read().columns)
-    spark.sql(f"""CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {cols} FROM {_quote(versions.name)}
-        WHERE billing_type = '{vocab.INVOICE_TYPE}'
-          AND NOT ((customer_id = '{vocab.TEST_CUSTOMER}' OR customer_id IS NULL)
-                   AND (quantity = {vocab.TEST_QUANTITY} OR quantity IS NULL))""")
-    return spark.table(name)
+def settled_invoices(log: VersionLog) -> DataFrame:
+    """The kept invoice lines of a log."""
+    empty = clean_billing(read_landed(log.store.spark, log.landing_dir, "billing_lines"))
+    return billing_facts(log.settled(empty), vocab.INVOICE_TYPE)
 
 
-def merge_billing_batch(raw_batch: DataFrame, versions: KeyedTable, keep_previous: bool = False):
-    """Cleans one batch of raw billing lines and merges it into the version table.
-
-    The cleaned batch is used twice (its buckets, then the settle), so it is
-    kept in memory and on disk for the duration of the merge.
-    """
-    clean = clean_billing(spread_narrow(raw_batch)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return versions.merge(clean, keep_previous)
-    finally:
-        clean.unpersist()
-
-
-def _checkpoint(store: LayerStore, name: str) -> str:
-    return store.checkpoint_location(name)
-
-
-# incremental batch merge, one group of landing dates at a time ----------------------------------
-
 def billing_incremental_merge(spark: SparkSession, landing_dir: str, store: LayerStore | None = None,
-                              dates_per_step: int = 92, buckets: int = 16) -> DataFrame:
+                              dates_per_step: int = 92) -> DataFrame:
     """Merges landed billing lines into the silver invoice table in ascending landing-date order.
 
-    Dates already merged (recorded in ``silver.merged_landing_dates``) are
-    skipped, so a restart resumes where the last run stopped, and re-merging
-    a date changes nothing. Each step merges up to ``dates_per_step``
-    consecutive landing dates; since the merge is order-insensitive, the
-    table after a step equals the batch build over all dates up to it.
+    Dates already merged (``silver.merged_landing_dates``, per landing folder) are skipped, so a restart resumes
+    where the last run stopped. Each step merges up to ``dates_per_step`` dates; a step that is repeated, or cut
+    differently, changes nothing.
     """
     run = Run(spark, landing_dir, store=store)
     t = run.tables()
-    versions = billing_versions(t, buckets=buckets)
+    log = billing_log(t, "incremental", landing_dir)
     raw = run.raw("billing_lines")
-    ledger = "merged_landing_dates"
-    done = t.read("silver", ledger).select("ingest_date") if t.exists("silver", ledger) else None
-    pending = raw.select("ingest_date").distinct()
-    if done is not None:
-        pending = pending.join(done, "ingest_date", "left_anti")
+    ledger, mine = "merged_landing_dates", feed_id(landing_dir)
+    t.register("silver", ledger, T.StructType().add("ingest_date", "date").add("landing", "string"))
+    done = t.read("silver", ledger).where(F.col("landing") == mine).select("ingest_date")
     # the list of landing dates is one small row per day of data
-    dates = sorted(r.ingest_date for r in pending.collect())
+    dates = sorted(r.ingest_date for r in raw.select("ingest_date").distinct().join(done, "ingest_date", "left_anti").collect())
     for i in range(0, len(dates), dates_per_step):
         step = dates[i:i + dates_per_step]
-        merge_billing_batch(raw.filter(F.col("ingest_date").isin(step)), versions)
-        t.append(spark.createDataFrame([(d,) for d in step], "ingest_date date"), "silver", ledger)
-    return publish_invoice_view(versions)
-
+        log.append(clean_billing(raw.filter(F.col("ingest_date").isin(step))))
+        t.append(spark.createDataFrame([(d, mine) for d in step], "ingest_date date, landing string"), "silver", ledger)
+    return t.overwrite(settled_invoices(log), "silver", "fact_billing", cluster_by=("billing_date",))
 
-# streaming --------------------------------------------------------------------------------------
 
 def invoice_stream_upsert(spark: SparkSession, landing_dir: str, store: LayerStore | None = None,
                           batch_id: str | None = None, at: datetime | None = None,
-                          max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
-    """Streams landed billing files into bronze ``sap_billing`` and merges each micro-batch into silver.
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams landed billing files into bronze ``sap_billing_stream`` and settles them in silver ``fact_billing``.
 
-    Two queries drain the same source with ``availableNow``: a file-sink
-    append to bronze (exactly-once through its commit log) and a
-    ``foreachBatch`` merge into the version table (exactly-once because the
-    merge is idempotent). Both restart from their checkpoints.
+    Two queries drain the same files: one appends the raw lines to bronze, exactly once through the sink's commit
+    log, and one appends the cleaned lines to the version log, where a repeated batch changes nothing. Both restart
+    from their checkpoints.
     """
     run = Run(spark, landing_dir, batch_id or "", at, store)
     t = run.tables()
-    versions = billing_versions(t, buckets=buckets)
-
-    raw_stream = stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger)
-    bronze_rows = bronze.bronze_billing(raw_stream, run.batch_id, run.at)
-    t.register("bronze", "sap_billing_stream", bronze_rows.schema)
-    q1 = bronze_rows.writeStream.trigger(availableNow=True) \
-        .option("checkpointLocation", _checkpoint(t, "bronze_sap_billing_stream")) \
-        .toTable(t.name("bronze", "sap_billing_stream"))
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_billing_batch(batch, versions)
-
-    q2 = stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger).writeStream \
-        .trigger(availableNow=True).option("checkpointLocation", _checkpoint(t, "silver_billing_merge")) \
-        .foreachBatch(merge).start()
-    q1.awaitTermination()
-    q2.awaitTermination()
-    if not versions.exists():
-        return clean_billing(read_landed(spark, landing_dir, "billing_lines")).filter(F.lit(False))
-    return publish_invoice_view(versions)
-
-
-def _daily_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("billing_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("billing_doc").cast("bigint").alias("documents"),
-        F.sum("quantity").alias("total_units"),
-        F.sum("net_value").alias("total_net_value"))
+    log = billing_log(t, "invoice_stream", landing_dir)
+    raw = bronze.bronze_billing(stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger), run.batch_id, run.at)
+    t.append_stream(raw, "bronze", "sap_billing_stream", feed_id(landing_dir))
+    drain(stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger), lambda rows: log.append(clean_billing(rows)),
+          t.checkpoint_location(f"invoice_stream_{feed_id(landing_dir)}"))
+    return t.overwrite(settled_invoices(log), "silver", "fact_billing", cluster_by=("billing_date",))
 
 
 def stream_daily_sales_totals(spark: SparkSession, landing_dir: str, store: LayerStore | None = None,
-                              max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintains invoiced totals per billing date while billing files stream in.
 
-    Each micro-batch is merged into the job's own version table, whose bucket
-    files are sorted by billing date; the dates whose totals can change are
-    those of the lines' previous and new versions. Only those dates are
-    recomputed, through a date filter that Parquet statistics use to skip the
-    row groups of other dates, and the totals table, one row per date, is
-    rewritten with the rows of other dates kept. Replaying a batch recomputes
-    the same dates to the same values.
+    Batches only append to the job's version log. Totals are taken from the settled log once the files are drained,
+    so a line whose later version moved to another day counts on that day alone, whatever was interrupted or
+    repeated before.
     """
     t = store or LayerStore(spark)
-    versions = billing_versions(t, "daily_totals_line_versions", "gold", buckets, sort_by=("billing_date",))
-    table = "daily_sales_totals"
-
-    def update(batch: DataFrame, epoch: int) -> None:
-        clean = clean_billing(spread_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _update_totals(clean)
-        finally:
-            clean.unpersist()
-
-    def _update_totals(clean: DataFrame) -> None:
-        keys = clean.select(*BILLING_KEY).distinct()
-        previous, settled = versions.merge(clean, keep_previous=True)
-        if settled is None:
-            return
-        dates = settled.join(keys, list(BILLING_KEY), "left_semi").select("billing_date")
-        if previous is not None:
-            dates = dates.unionByName(previous.join(keys, list(BILLING_KEY), "left_semi").select("billing_date"))
-        # the dates a batch can change: at most one row per calendar day reaches the driver
-        changed = sorted({r.billing_date for r in dates.distinct().collect()}, key=lambda d: (d is None, d))
-        known = [d for d in changed if d is not None]
-        on_changed = F.col("billing_date").isin(known) if known else F.lit(False)
-        if None in changed:
-            on_changed = on_changed | F.col("billing_date").isNull()
-        # a literal date filter reaches the Parquet scan; files are sorted by date, so row groups of other dates are skipped
-        invoices = billing_facts(versions.read().filter(on_changed), vocab.INVOICE_TYPE)
-        fresh = _daily_totals(invoices)
-        if t.exists("gold", table):
-            kept = t.read("gold", table).filter(~F.coalesce(on_changed, F.lit(False)))
-            t.replace(kept.unionByName(fresh), "gold", table)
-        else:
-            t.overwrite(fresh, "gold", table)
-
-    q = stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger).writeStream \
-        .trigger(availableNow=True).option("checkpointLocation", _checkpoint(t, "gold_daily_sales_totals")) \
-        .foreachBatch(update).start()
-    q.awaitTermination()
-    return t.read("gold", table)
-
-
-__all__ = ["billing_incremental_merge", "invoice_stream_upsert", "stream_daily_sales_totals", "BUCKET"]
+    log = billing_log(t, "daily_totals", landing_dir)
+    drain(stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger), lambda rows: log.append(clean_billing(rows)),
+          t.checkpoint_location(f"daily_totals_{feed_id(landing_dir)}"))
+    totals = settled_invoices(log).groupBy("billing_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct("billing_doc").cast("bigint").alias("documents"),
+        F.sum("quantity").alias("total_units"),
+        F.sum("net_value").alias("total_net_value"))
+    return t.overwrite(totals, "gold", "daily_sales_totals")

@@ -74,8 +74,9 @@ def test_promoted_dimensions_carry_one_stamp(spark, scratch_dir):
     assert _rows(dist.drop("_transform_timestamp", "_batch_id")) == _rows(layers.silver_dim_distributor(spark, landing, store))
 
 
-def test_quarantine_matches_duckdb_and_stays_in_the_fact(spark, scratch_dir):
+def test_quarantine_matches_duckdb_and_keeps_the_repaired_fact(spark, scratch_dir):
     landing, store = data_dir("odd"), _store(spark, scratch_dir)
+    repaired = layers.billing_customer_repair(spark, landing, AT, store)
     q = layers.quarantine_unresolved_customers(spark, landing, AT, store)
     sql = duckdb_sql.prelude() + """SELECT billing_doc, billing_date, customer_id, material_id, plant,
         distribution_channel, division, quantity, net_value, tax_amount,
@@ -85,7 +86,10 @@ def test_quarantine_matches_duckdb_and_stays_in_the_fact(spark, scratch_dir):
     _, want = duckdb_rows(sql, landing)
     assert _rows(q.drop("quarantine_timestamp")) == normalise(want)
     assert [r[0] for r in q.select("quarantine_timestamp").distinct().collect()] == [AT]
-    assert store.read("silver", "fact_billing").count() == layers.silver_invoice_facts(spark, landing, store).count()
+    fact = store.read("silver", "fact_billing")
+    assert _rows(fact) == _rows(repaired)
+    assert fact.join(store.read("gold", "dim_outlet"), fact.customer_id == F.col("outlet_id"), "left_anti").count() == 0
+    assert fact.count() == layers.silver_invoice_facts(spark, landing, store).count()
 
 
 def test_line_value_quantiles_are_within_one_percent_of_rank(spark):

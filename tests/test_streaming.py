@@ -119,3 +119,41 @@ def test_incremental_merge_one_date_at_a_time(spark, scratch_dir):
     assert _rows(got) == _rows(want)
     ledger = store.read("silver", "merged_landing_dates")
     assert ledger.count() == len(dates) == ledger.distinct().count()
+
+
+def test_a_second_folder_and_a_restart_without_the_catalog(spark, scratch_dir):
+    """Each landing folder has its own result in one store, also for a session that lost the catalog entries."""
+    tables = os.path.join(scratch_dir, "tables")
+    for name in ("sf0.001", "odd", "sf0.001"):
+        store = LayerStore(spark, tables, {layer: f"{layer[0]}_{uuid.uuid4().hex[:8]}" for layer in ("bronze", "silver", "gold")})
+        landing = data_dir(name)
+        want = _rows(Run(spark, landing).invoices())
+        assert _rows(billing.invoice_stream_upsert(spark, landing, store=store)) == want
+        assert _rows(billing.billing_incremental_merge(spark, landing, store=store)) == want
+        landed = spark.read.parquet(os.path.join(landing, "order_syncs.parquet")).count()
+        assert orders.bronze_order_stream(spark, landing, store=store).count() == landed
+
+
+def test_a_repeated_batch_does_not_count_a_moved_line_twice(spark, scratch_dir):
+    landing = data_dir("odd")
+    store = _store(spark, scratch_dir)
+    first = _rows(billing.stream_daily_sales_totals(spark, landing, store=store))
+    log = billing.billing_log(store, "daily_totals", landing)
+    log.append(billing.clean_billing(spark.read.parquet(os.path.join(landing, "billing_lines.parquet"))))
+    assert _rows(billing.stream_daily_sales_totals(spark, landing, store=store)) == first
+
+
+def test_a_failed_write_leaves_the_old_rows_and_two_writers_both_finish(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    import pytest
+
+    store = _store(spark, scratch_dir)
+    old = store.overwrite(spark.range(5), "gold", "numbers")
+    with pytest.raises(Exception):
+        store.overwrite(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), "gold", "numbers")
+    assert store.read("gold", "numbers").count() == 5
+    with ThreadPoolExecutor(4) as pool:
+        written = list(pool.map(lambda n: store.overwrite(spark.range(n), "gold", "numbers"), (10, 20, 30, 40)))
+    assert [w.count() for w in written] == [10, 20, 30, 40] and old.count() == 5
+    assert store.read("gold", "numbers").count() in (10, 20, 30, 40)
