@@ -10,6 +10,7 @@ that the plan has for its length.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers, and ways in which the numbering of a length is split between tasks.
-REMEMBERED_WORDS, SALTS = 400_000, 512
+REMEMBERED_WORDS, SALTS = 600_000, 512
 
 
 class WordTokenizer:
@@ -56,6 +57,16 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@functools.cache
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that each finds the words of those before it.
+
+    Spark already runs a task per core, so the tokenizer's own threads would only get in their way.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordTokenizer(tokenizer_file)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document and the end id after them, cut only where they exceed ``capacity``.
@@ -65,7 +76,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     is the end id alone.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
