@@ -148,6 +148,15 @@ def test_workbooks_round_trip_the_grid(spark, scratch_dir):
     assert a.astype(object).where(a.notna(), None).values.tolist() == b.astype(object).where(b.notna(), None).values.tolist()
 
 
+def test_a_wide_sheet_keeps_all_its_cells(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "wide.xlsx")
+    with open(path, "wb") as f:
+        f.write(_xlsx([["a"], [str(i) for i in range(9)]]))
+    first, second = workbooks.read_workbooks(spark, path).orderBy("sheet_row").collect()
+    assert list(second)[2:] == [str(i) for i in range(9)]
+    assert list(first)[2:] == ["a", *[None] * 8]
+
+
 def test_archives_expand_nested_zips(spark, scratch_dir):
     inner = io.BytesIO()
     with zipfile.ZipFile(inner, "w") as z:
