@@ -4,10 +4,11 @@
    one class from here on, so a thousand exact copies cost as much as one.
 2. Classes that share a band value share a bucket. A bucket of n classes proposes n - 1 pairs: everyone with
    one centre, the class with the most company over all its buckets.
-3. The full sets of each pair decide. Linked classes form components.
-4. Where a bucket still spans several components, a centre drawn at random proposes its pairs with the other
-   components, again and again until a round finds no new link. So a class whose only links lead past the
-   first centre is found too.
+3. Pairs that could be similar enough by their sizes and signatures are compared on their full sets. Linked
+   classes form components.
+4. Where a bucket still spans several components, those outside its largest one are the open cases. Up to
+   ``CENTRES`` of them, drawn at random, are compared with everyone else in the bucket, again and again until a
+   round finds no new link. So a class whose only links lead past the first centre is found too.
 
 No bucket is capped and no group is held in one task.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.llm import shingles
@@ -26,6 +27,12 @@ from brewline.llm.bytetext import slices
 from brewline.llm.components import connected_components
 from brewline.llm.staging import stage
 
+#: Members of a divided bucket that are compared with all others in one round.
+CENTRES = 8
+#: Bands that two sets must share to be compared in full. Sets of similarity 0.8 share 16 of 40 on average, and
+#: fewer than three once in 3 million.
+SHARED_BANDS = 3
+
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
     """``(id, text)`` to id, set size, set digest and band values (both NULL for texts without words)."""
@@ -77,6 +84,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` whose sizes allow the similarity and whose signatures agree in enough bands."""
+    left, right = (classes.select(F.col("first_id").alias(k), F.struct("n_shingles", "bands").alias(f"of_{k}")) for k in "ab")
+    smaller, larger = F.least("of_a.n_shingles", "of_b.n_shingles"), F.greatest("of_a.n_shingles", "of_b.n_shingles")
+    return pairs.join(left, "a").join(right, "b").where(
+        (100 * smaller >= percent * larger) & (F.size(F.array_intersect("of_a.bands", "of_b.bands")) >= SHARED_BANDS)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` (smallest id of its group) and ``kept``.
 
@@ -86,27 +101,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     read = stage(sketch(texts, words), "sketches")
-    classes = stage(read.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")), "classes")
+    classes = stage(read.where("digest is not null").groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")), "classes")
     entries = classes.where("first_id is not null").select(F.col("first_id").alias("id"), F.explode("bands").alias("bucket")).distinct()
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     members = stage(entries.join(shared, "bucket"), "buckets")
     company = members.groupBy("id").agg(F.sum("company").alias("rank"))
     sets = stage(sets_of(texts.join(company.select("id"), "id", "left_semi"), words), "sets")
 
-    def links_of(ranked: DataFrame) -> DataFrame:
-        """Confirmed links between each bucket's highest ranked member and those of other components."""
-        centre = ranked.groupBy("bucket").agg(F.max(F.struct("rank", "id", "component")).alias("centre"))
-        pairs = ranked.join(centre, "bucket").where("component <> centre.component").select(
+    def links_of(ranked: DataFrame, centres: DataFrame) -> DataFrame:
+        """Confirmed links between the centres of each bucket and its members of other components."""
+        pairs = ranked.join(centres, "bucket").where("component <> centre.component").select(
             F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-        return stage(confirmed(pairs, sets, percent), "links")
+        return stage(confirmed(stage(likely(pairs, classes, percent), "pairs"), sets, percent), "links")
 
-    links = links_of(members.join(company, "id").withColumn("component", F.col("id")))
+    ranked = members.join(company, "id").withColumn("component", F.col("id"))
+    links = links_of(ranked, ranked.groupBy("bucket").agg(F.max(F.struct("rank", "id", "component")).alias("centre")))
     groups, seed = stage(connected_components(links), "groups"), 0
     while True:
         seed += 1
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        found = links_of(placed.join(split, "bucket").withColumn("rank", F.xxhash64("id", "bucket", F.lit(seed))))
+        parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+        divided = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("size", "component")).alias("main")).where("parts > 1")
+        open_ = stage(placed.join(divided, "bucket").select("bucket", "id", "component", (F.col("component") != F.col("main.component")).alias("outside")), "divided")
+        # the limit on the row number reaches the tasks before the shuffle, so a bucket of any size sends few rows
+        drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket", F.lit(seed)), "id"))
+        centres = open_.where("outside").withColumn("drawn", drawn).where(F.col("drawn") <= CENTRES)
+        found = links_of(open_, centres.select("bucket", F.struct("id", "component").alias("centre")))
         if found.isEmpty():
             break
         links = links.unionByName(found)

@@ -1,3 +1,5 @@
+import random
+
 from brewline.llm.components import connected_components
 from brewline.llm.near_duplicates import near_duplicates
 from tests.llm.conftest import prose
@@ -33,6 +35,16 @@ def test_groups_equal_brute_force(make):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(shingles(dict(rows)[r.doc_id], 2)) for r in got)
 
 
+def test_copies_that_only_a_few_members_of_a_large_group_link_to(make):
+    """Most copies differ in 3 words from the original; those that differ in 5 are linked only to the closest ones."""
+    rng, words, rows = random.Random(5), prose(77, 121).split(), []
+    for copy, changes in enumerate([3] * 40 + [1] * 2 + [5] * 6):
+        changed = set(rng.sample(range(1, 120, 2), changes))
+        rows.append((copy, " ".join(f"new{copy}x{i}" if i in changed else w for i, w in enumerate(words))))
+    got = {r.doc_id: r.component_id for r in near_duplicates(make(rows), words=2).collect()}
+    assert got == brute_force(rows, 2, 80)
+
+
 def test_odd_rows(make, odd_rows):
     got = near_duplicates(make([*odd_rows, (None, prose(9)), (7, "X" * 50_000)])).collect()
     assert len(got) == len(odd_rows) + 2
