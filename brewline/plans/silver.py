@@ -8,7 +8,7 @@ settled per business key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,17 +197,38 @@ def order_body_schema(fields) -> T.StructType:
                         + [T.StructField("_rescued_data", T.StringType())])
 
 
+# From the end of the last match: everything up to the next number outside strings, then that number.
+NUMBER = r'(\G(?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Stands around a number's text while the parser takes it for a string.
+NUMBER_MARK = "\ue000"
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one valid JSON value, with nothing before or after it.
+
+    As an element of an array it must count as one, also with another element behind it.
+    """
+    alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce((F.json_array_length(alone) == 1) & (F.json_array_length(followed) == 2), F.lit(False))
+
+
 def parse_order_bodies(syncs: DataFrame, fields=ORDER_FIELDS) -> DataFrame:
     """Opens each JSON line into text columns, one per top-level field.
 
-    Strings keep their value, numbers their text, and objects and arrays their
-    compact JSON text. A line that is not valid JSON reads NULL everywhere and
-    keeps its text in ``_rescued_data``.
+    Strings keep their value, numbers their text (``12.50`` stays so), and objects and arrays their compact
+    JSON text. A line that is not valid JSON reads NULL everywhere and keeps its text in ``_rescued_data``;
+    a valid line that is no object has no fields.
     """
-    parsed = F.from_json(F.col("body"), order_body_schema(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_rescued_data"})
     others = [c for c in syncs.columns if c != "body"]
-    return syncs.select(*others, parsed.alias("__j")).select(*others, "__j.*")
+    # the parser would shorten numbers, so it gets them as marked strings
+    quoted = F.regexp_replace("body", NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
+    parsed = F.when(is_json(F.col("body")), F.from_json(quoted, T.StructType([T.StructField(f, T.StringType()) for f in fields])))
+    opened = syncs.select(*others, F.when(~is_json(F.col("body")), F.col("body")).alias("_rescued_data"), parsed.alias("__j"))
+    return opened.select(*others, *[_with_plain_numbers(F.col("__j")[f]).alias(f) for f in fields], "_rescued_data")
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{NUMBER_MARK}([^{NUMBER_MARK}"]*){NUMBER_MARK}"|^{NUMBER_MARK}([^{NUMBER_MARK}]*){NUMBER_MARK}$', "$1$2")
 
 
 def clean_orders(orders: DataFrame, keep_sync_id: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brewline import duckdb_sql
 from brewline.jobs import layers, refresh, reports
+from brewline.plans.silver import parse_order_bodies
 from brewline.storage import LayerStore
 from tests.compare import duckdb_rows, normalise
 from tests.conftest import data_dir
@@ -141,3 +142,15 @@ def test_refresh_writes_every_layer_and_reruns_the_same(spark, scratch_dir):
     assert first["silver.fact_billing"] == layers.silver_invoice_facts(spark, landing).count()
     assert first["gold.fact_sales_daily"] == layers.gold_fact_sales_daily(spark, landing).count()
     assert len(first) == 20
+
+
+def test_order_texts_stay_as_sent(spark):
+    """Made-up bodies: numbers keep their digits, and only whole valid JSON counts as valid."""
+    bodies = ['{"orderId":"1","repId":12.50,"lines":[{"sku":"a \\"7.10\\" b","qty":2.0,"unitPrice":-1.50E+2}],"outlet":{"lat":6.90}}',
+              '{"orderId":"1"} xx', "", "5", "[]", '{"orderId":"2"},{"orderId":"3"}', '{"orderId":"4"}]', '{"orderId":null,"repId":true}', None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "sync_id long, body string")
+    got = [tuple(r) for r in parse_order_bodies(rows, ["orderId", "repId", "lines", "outlet"]).orderBy("sync_id").drop("sync_id").collect()]
+    none = (None,) * 4
+    assert got == [("1", "12.50", '[{"sku":"a \\"7.10\\" b","qty":2.0,"unitPrice":-1.50E+2}]', '{"lat":6.90}', None),
+                   (*none, bodies[1]), (*none, ""), (*none, None), (*none, None), (*none, bodies[5]), (*none, bodies[6]),
+                   (None, "true", None, None, None), (*none, None)]
