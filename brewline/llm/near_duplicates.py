@@ -7,8 +7,11 @@
 3. Pairs that could be similar enough by their sizes and signatures are compared on their full sets. Linked
    classes form components.
 4. Where a bucket still spans several components, those outside its largest one are the open cases. Up to
-   ``CENTRES`` of them, drawn at random, are compared with everyone else in the bucket, again and again until a
-   round finds no new link. So a class whose only links lead past the first centre is found too.
+   ``CENTRES`` of them are compared with everyone else in the bucket. So a class whose only links lead past the
+   first centre is found too.
+5. A bucket can hold more open cases than that, as in a family of documents that share a template. Two sets that
+   are similar enough must share one of their rarest shingles, whatever they share besides. So these members meet
+   once more by their rarest shingles, which a template does not fill, and no similar pair is left out.
 
 No bucket is capped and no group is held in one task.
 """
@@ -27,8 +30,11 @@ from brewline.llm.bytetext import slices
 from brewline.llm.components import connected_components
 from brewline.llm.staging import stage
 
-#: Members of a divided bucket that are compared with all others in one round.
+#: Members outside the largest component of a bucket that are compared with all others in it. Where there are
+#: more, all members meet by their rarest shingles as well.
 CENTRES = 8
+#: Counters of shingles. Shingles that share one look more frequent, which costs time but loses no pair.
+COUNTERS = 2**20
 #: Bands that two sets must share to be compared in full. Sets of similarity 0.8 share 16 of 40 on average, and
 #: fewer than three once in 3 million.
 SHARED_BANDS = 3
@@ -92,6 +98,66 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         (100 * smaller >= percent * larger) & (F.size(F.array_intersect("of_a.bands", "of_b.bands")) >= SHARED_BANDS)).select("a", "b")
 
 
+def frequencies(sets: DataFrame) -> np.ndarray:
+    """For each counter the number of bits of its shingles' count over all sets."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            seen += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["counter", "n"])
+
+    counts = stage(sets.select("shingles").mapInArrow(run, "counter long, n long"), "counts").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    bits = np.zeros(COUNTERS, np.uint8)
+    bits[counts.column("counter").to_numpy()] = np.frexp(counts.column("n").to_numpy().astype(float))[1]
+    return bits
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set, rarest first, as far as a similar set must share one of them: ``at`` counts from 0."""
+    often = frequencies(sets)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, lengths = [np.zeros(0, np.uint64)], []
+            for held in batch.column(1):
+                hashes = np.frombuffer(held.as_buffer(), np.uint64)
+                smallest = -(-percent * len(hashes) // 100)  # of the sets that can be similar enough
+                length = (100 * len(hashes) - percent * smallest) // (100 + percent) + 1
+                # hashes are in order, so a stable sort ranks equally frequent ones alike in all sets
+                found.append(hashes[np.argsort(often[hashes % np.uint64(COUNTERS)], kind="stable")[:length]])
+                lengths.append(len(found[-1]))
+            at = np.concatenate([np.zeros(0, np.int64), *[np.arange(n) for n in lengths]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), lengths)), pa.array(np.concatenate(found).view(np.int64)),
+                                              pa.array(at)], ["id", "shingle", "at"])
+
+    return sets.select("id", "shingles").mapInArrow(run, "id long, shingle long, at long")
+
+
+def meeting(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of different components, one of them ``outside``, that can share ``percent`` of their union.
+
+    ``members`` has id, n_shingles, component and outside. Sets of x and y shingles must share
+    ``percent * (x + y) / (100 + percent)``, so a shared shingle must come early enough in both to leave room for the others.
+    """
+    held = stage(rarest(sets.join(members.select("id"), "id", "left_semi"), percent), "rarest").join(members, "id")
+    mixed = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("outside").alias("open"))
+    held = stage(held.join(mixed.where("low <> high and open"), "shingle", "left_semi"), "meeting")
+    room = (100 + percent) * (F.col("n_shingles") - F.col("at"))
+    larger = held.select("shingle", "outside", F.struct("n_shingles", "id").alias("y"), F.col("component").alias("of_y"), room.alias("room_y"))
+    smaller = held.where(room >= 2 * percent * F.col("n_shingles")).select(
+        "shingle", "outside", F.struct("n_shingles", "id").alias("x"), F.col("component").alias("of_x"), room.alias("room_x"))
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        needed = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+        return left.drop("outside").join(right.drop("outside"), "shingle").where(
+            (F.col("x") < F.col("y")) & (F.col("of_x") != F.col("of_y")) & (F.least("room_x", "room_y") >= needed))
+
+    found = pairs(smaller.where("outside"), larger).unionByName(pairs(smaller.where("not outside"), larger.where("outside")))
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` (smallest id of its group) and ``kept``.
 
@@ -109,29 +175,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     company = members.groupBy("id").agg(F.sum("company").alias("rank"))
     sets = stage(sets_of(texts.join(company.select("id"), "id", "left_semi"), words), "sets")
 
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return stage(confirmed(stage(likely(pairs, classes, percent), "pairs"), sets, percent), "links")
+
     def links_of(ranked: DataFrame, centres: DataFrame) -> DataFrame:
         """Confirmed links between the centres of each bucket and its members of other components."""
-        pairs = ranked.join(centres, "bucket").where("component <> centre.component").select(
-            F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-        return stage(confirmed(stage(likely(pairs, classes, percent), "pairs"), sets, percent), "links")
+        return confirm(ranked.join(centres, "bucket").where("component <> centre.component").select(
+            F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
-    ranked = members.join(company, "id").withColumn("component", F.col("id"))
-    links = links_of(ranked, ranked.groupBy("bucket").agg(F.max(F.struct("rank", "id", "component")).alias("centre")))
-    groups, seed = stage(connected_components(links), "groups"), 0
-    while True:
-        seed += 1
+    def divided(groups: DataFrame) -> DataFrame:
+        """Members of the buckets that span several components: whether each is outside the largest, and how many are."""
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
         parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-        divided = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("size", "component")).alias("main")).where("parts > 1")
-        open_ = stage(placed.join(divided, "bucket").select("bucket", "id", "component", (F.col("component") != F.col("main.component")).alias("outside")), "divided")
-        # the limit on the row number reaches the tasks before the shuffle, so a bucket of any size sends few rows
-        drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket", F.lit(seed)), "id"))
-        centres = open_.where("outside").withColumn("drawn", drawn).where(F.col("drawn") <= CENTRES)
-        found = links_of(open_, centres.select("bucket", F.struct("id", "component").alias("centre")))
-        if found.isEmpty():
-            break
+        main = parts.groupBy("bucket").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main")).where("size > main.size")
+        return stage(placed.join(main, "bucket").select(
+            "bucket", "id", "component", (F.col("component") != F.col("main.component")).alias("outside"), (F.col("size") - F.col("main.size")).alias("open")), "divided")
+
+    ranked = members.join(company, "id").withColumn("component", F.col("id"))
+    links = links_of(ranked, ranked.groupBy("bucket").agg(F.max(F.struct("rank", "id", "component")).alias("centre")))
+    groups = stage(connected_components(links), "groups")
+
+    open_ = divided(groups)
+    # all other buckets have each of their open cases as a centre
+    crowded = open_.where(F.col("open") > CENTRES).select("bucket").distinct()
+    # the limit on the row number reaches the tasks before the shuffle, so a bucket of any size sends few rows
+    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id"))
+    centres = open_.where("outside").withColumn("drawn", drawn).where(F.col("drawn") <= CENTRES)
+    found = links_of(open_, centres.select("bucket", F.struct("id", "component").alias("centre")))
+    if not found.isEmpty():
         links = links.unionByName(found)
         groups = stage(connected_components(links), "groups")
+        open_ = divided(groups)
+
+    crowded = open_.join(crowded, "bucket", "left_semi").groupBy("id").agg(F.any_value("component").alias("component"), F.max("outside").alias("outside"))
+    crowded = stage(crowded.join(classes.select(F.col("first_id").alias("id"), "n_shingles"), "id"), "crowded")
+    if not crowded.isEmpty():
+        found = confirm(meeting(crowded, sets, percent))
+        if not found.isEmpty():
+            groups = stage(connected_components(links.unionByName(found)), "groups")
 
     placed = classes.select("digest", "first_id").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component"))

@@ -45,6 +45,15 @@ def test_copies_that_only_a_few_members_of_a_large_group_link_to(make):
     assert got == brute_force(rows, 2, 80)
 
 
+def test_pairs_in_a_large_family_that_shares_a_template(make):
+    """Invented documents of 100 words: 87 are the template's, 2 are shared with the one near copy, 11 are their own."""
+    template, rows = [f"common{i}" for i in range(87)], []
+    for i in range(3000):
+        rows.append((i, " ".join([*template, *[f"pair{i // 2}x{k}" for k in range(2)], *[f"own{i}x{k}" for k in range(11)]])))
+    got = {r.doc_id: r.component_id for r in near_duplicates(make(rows), words=1).collect()}
+    assert got == {i: i - i % 2 for i in range(3000)}
+
+
 def test_odd_rows(make, odd_rows):
     got = near_duplicates(make([*odd_rows, (None, prose(9)), (7, "X" * 50_000)])).collect()
     assert len(got) == len(odd_rows) + 2
