@@ -30,8 +30,6 @@ from brewline.llm.staging import stage
 
 #: Words and text bytes after which a task starts a new dictionary.
 DICTIONARY_WORDS, DICTIONARY_BYTES = 300_000, 24_000_000
-#: Longest piece that takes part, in bytes.
-LONGEST_PIECE = 16
 ROUNDS = 2
 
 
@@ -40,6 +38,7 @@ class Pieces:
 
     def __init__(self, pieces: list[bytes], log_weights: np.ndarray) -> None:
         self.pieces, self.log_weights = pieces, log_weights
+        self.lengths = set(map(len, pieces))
         keys = np.array([self.key(p) for p in pieces], np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
@@ -62,7 +61,7 @@ class Pieces:
         for i in range(model.get_piece_size()):
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)):
                 piece = model.id_to_piece(i).replace("▁", " ").encode()
-                if len(piece) <= LONGEST_PIECE and b" " not in piece[1:]:
+                if b" " not in piece[1:]:
                     ranks[piece] = min(ranks.get(piece, np.inf), -model.get_score(i))
         weights = 1 / (3 + np.array(list(ranks.values())))
         return cls(list(ranks), np.log(weights / weights.sum()))
@@ -83,9 +82,9 @@ class Pieces:
         """For each length from 1, the piece that starts at each position of each row (words of one length)."""
         codes = BYTE_CODES[words]
         h, found = codes, [self.find(codes)]
-        for n in range(2, min(LONGEST_PIECE, words.shape[1]) + 1):
+        for n in range(2, min(max(self.lengths), words.shape[1]) + 1):
             h = h[:, :-1] * np.uint64(BASE) + codes[:, n - 1:]
-            found.append(self.find(h))
+            found.append(self.find(h) if n in self.lengths else np.full(h.shape, -1))
         return found
 
     def forward(self, arcs: list[np.ndarray], length: int) -> np.ndarray:

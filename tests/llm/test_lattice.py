@@ -22,6 +22,14 @@ def test_forward_sums_all_segmentations():
         assert math.isclose(sum(n * len(k) for n, k in zip(used, parts, strict=True)), len(word) + 1)
 
 
+def test_long_pieces_of_the_vocabulary_take_part():
+    pieces = lattice.Pieces.published(lattice.piece_model())
+    longest = max(pieces.pieces, key=len)
+    assert len(longest) > 16 and longest.startswith(b" ")
+    (_, rows), = lattice.by_length([longest[1:]])
+    assert pieces.arcs(rows)[-1][0, 0] == pieces.pieces.index(longest)
+
+
 def test_scores_and_counts(make, odd_rows):
     rows = [*odd_rows, (7, "Kalo unheard-of mi")]
     got = {r.doc_id: r for r in lattice.score_documents(make(rows), lattice.piece_model(), F.col("doc_id") != 7).collect()}
