@@ -79,12 +79,14 @@ class Pieces:
         return found
 
     def arcs(self, words: np.ndarray) -> list[np.ndarray]:
-        """For each length from 1, the piece that starts at each position of each row (words of one length)."""
+        """For each length from 1 to that of the longest piece found, the piece that starts at each position of each row (words of one length)."""
         codes = BYTE_CODES[words]
         h, found = codes, [self.find(codes)]
         for n in range(2, min(max(self.lengths), words.shape[1]) + 1):
             h = h[:, :-1] * np.uint64(BASE) + codes[:, n - 1:]
             found.append(self.find(h) if n in self.lengths else np.full(h.shape, -1))
+        while len(found) > 1 and found[-1].max() < 0:  # few words hold the longest pieces
+            found.pop()
         return found
 
     def forward(self, arcs: list[np.ndarray], length: int) -> np.ndarray:
