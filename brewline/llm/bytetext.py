@@ -81,10 +81,10 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((sums[end] - sums[start]) * powers(BASE_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Splits at ASCII white space and between rows."""
+def words_of(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> Words:
+    """Splits at ``gaps`` (by default ASCII white space) and between rows."""
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(SPACES[data], out=inside[:-1])
+    np.logical_not(gaps[data], out=inside[:-1])
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = np.zeros(len(data) + 1, bool)

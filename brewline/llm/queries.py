@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import byte_network, language_mixture, lattice, mixing, near_duplicates, packing, personal_data, staging, toxicity, vector_search
+from brewline.llm import byte_network, collocations, fill_in_middle, language_mixture, lattice, mixing, near_duplicates, packing, personal_data, repeated_passages, staging, toxicity, vector_search
 
 
 def fold(folds: int) -> Column:
@@ -76,3 +76,22 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("fixed_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("fixed_spans"), 256).alias("base_sha256"), joined("personal_spans").alias("spans"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that stand out in each language."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes that stand earlier in the corpus."""
+    found = repeated_passages.remove_repeated_passages(documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with checksums of it and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(documents(spark, folder))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
