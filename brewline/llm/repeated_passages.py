@@ -8,8 +8,8 @@ A text of n bytes has about n such strings, far too many to sort or send. So the
 2. What is left are the earliest segments that share their least hash with different ones, as at the ends of a
    repeated passage. Only their strings are compared one by one.
 
-Both steps keep the earliest place of each key, which Spark aggregates before it shuffles. So a passage that stands in
-a third of all documents costs as little as any other, and no group of equal strings meets in one task.
+Both steps sort hashes with their places, which Spark does on disk where memory is short, and compare neighbours. A task
+keeps one row in mind, so a passage that stands in a third of all documents takes no more memory than any other.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ from brewline.llm.staging import stage
 #: make longer segments.
 GRAM = 40
 
-PLACE = "place struct<id: long, twin: long, start: long>"
+#: Two hashes that tell whether two rows are equal, the document, the place within it, and the number of strings.
+ROWS = "least long, content long, id long, at long, count long"
+#: A place is the first byte of a string, below this many bits, and above them a few bits of the text's hash. These tell
+#: texts apart that share an id.
+START_BITS = 40
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -59,40 +63,58 @@ def segment_table(texts: DataFrame, width: int) -> DataFrame:
             ids, twins = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for at, data, offsets in slices(batch.column(2)):
                 start, row, count, least, content = segments(data, offsets, width)
-                place = pa.StructArray.from_arrays([pa.array(ids[at + row]), pa.array(twins[at + row]), pa.array(start - offsets[row])], ["id", "twin", "start"])
-                yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(content.view(np.int64)), place, pa.array(count)],
-                                                 ["least", "content", "place", "count"])
+                columns = least.view(np.int64), content.view(np.int64), ids[at + row], twins[at + row] + start - offsets[row], count
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["least", "content", "id", "at", "count"])
 
-    return texts.mapInArrow(run, f"least long, content long, {PLACE}, count long")
+    return texts.mapInArrow(run, ROWS)
 
 
 def string_table(texts: DataFrame, width: int) -> DataFrame:
-    """Every string of the given segments ``runs`` of each text, by hashes of its two halves."""
+    """Every string of the segments ``runs`` of each text, by hashes of its two halves."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch.column(3)
-            for at, data, offsets in slices(batch.column(2)):
-                for i in range(len(offsets) - 1):
-                    held = runs[at + i].values
-                    first, count = held.field("start").to_numpy(), held.field("count").to_numpy()
-                    start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    text = data[offsets[i]: offsets[i + 1]]
-                    halves = [pa.array(range_hashes(text, start + a, start + b).view(np.int64)) for a, b in ((0, width // 2), (width // 2, width))]
-                    same = [pa.array(np.full(len(start), batch.column(k)[at + i].as_py())) for k in (0, 1)]
-                    yield pa.RecordBatch.from_arrays([*halves, pa.StructArray.from_arrays([*same, pa.array(start)], ["id", "twin", "start"]),
-                                                      pa.array(np.ones(len(start), np.int64))], ["least", "content", "place", "count"])
+            for key, twin, text, runs in zip(*batch.columns, strict=True):
+                first, count = (runs.values.field(f).to_numpy() for f in ("start", "count"))
+                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                halves = [range_hashes(data, start + a, start + b).view(np.int64) for a, b in ((0, width // 2), (width // 2, width))]
+                columns = *halves, np.full(len(start), key.as_py()), twin.as_py() + start, np.ones(len(start), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["least", "content", "id", "at", "count"])
+
+    return texts.mapInArrow(run, ROWS)
 
-    return texts.mapInArrow(run, f"least long, content long, {PLACE}, count long")
 
+def compared(rows: DataFrame, *route: str) -> DataFrame:
+    """Rows that equal an earlier one (``repeats``), and the first of those that share only ``least`` with others."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made(columns: np.ndarray, repeats: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.full(columns.shape[1], repeats))], ["id", "at", "count", "repeats"])
 
-def later_places(rows: DataFrame) -> DataFrame:
-    """Rows whose two hashes also occur at an earlier place."""
-    first = rows.groupBy("least", "content").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    return rows.join(first, ["least", "content"]).where("place <> first").select("place", "count")
+        last = None
+        waiting = np.zeros((5, 0), np.int64)  # the last row without an equal before it: the next one tells whether it shares ``least``
+        for batch in batches:
+            if not len(batch):
+                continue
+            held = np.array([c.to_numpy() for c in batch.columns])
+            before = np.concatenate([held[:, :1] if last is None else last, held[:, :-1]], axis=1)
+            alike = np.logical_and.accumulate(held[:4] == before[:4])
+            if last is None:
+                alike[:, 0] = False
+            last = held[:, -1:]
+            yield made(held[2:, alike[1] & ~alike[3]], True)  # a row that is there twice is no repetition
+            first = np.concatenate([waiting, np.concatenate([held[:1], held[2:], alike[:1]])[:, ~alike[1]]], axis=1)
+            shared = (first[4, :-1] > 0) | (first[0, :-1] == first[0, 1:])
+            yield made(first[1:4, :-1][:, shared], False)
+            waiting = first[:, -1:]
+        yield made(waiting[1:4, waiting[4] > 0], False)
+
+    ordered = rows.repartition(*route).sortWithinPartitions("least", "content", "id", "at")
+    return ordered.mapInArrow(run, "id long, at long, count long, repeats boolean")
 
 
 def runs_by_text(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("place.id", "place.twin").agg(F.collect_list(F.struct("place.start", "count")).alias("runs"))
+    start = F.col("at").bitwiseAND((1 << START_BITS) - 1)
+    return rows.groupBy("id", (F.col("at") - start).alias("twin")).agg(F.collect_list(F.struct(start.alias("start"), "count")).alias("runs"))
 
 
 def without_runs(texts: DataFrame, width: int) -> DataFrame:
@@ -124,14 +146,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "d
     an empty one. Cuts may fall inside a character, so ``kept`` is binary. Other input columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.select("doc", F.coalesce("doc", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("twin"), "text")
-    found = stage(segment_table(texts.select("id", "twin", "text"), width), "segments")
-    shared = found.groupBy("least").agg(F.count(F.lit(1)).alias("times"), (F.min("content") != F.max("content")).alias("differ")).where("times > 1")
-    shared = stage(found.join(shared.select("least", "differ"), "least"), "shared-segments")
-
-    differing = shared.where("differ").groupBy("least", "content").agg(F.min("place").alias("place"), F.any_value("count").alias("count"))
-    strings = texts.join(runs_by_text(differing), ["id", "twin"]).select("id", "twin", "text", "runs")
-    strings = stage(string_table(strings, width), "strings")
-    runs = runs_by_text(later_places(shared).unionByName(later_places(strings)))
+    twin = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), START_BITS + 1), START_BITS)
+    texts = texts.select("doc", F.coalesce("doc", F.lit(2**63 - 1)).alias("id"), twin.alias("twin"), "text")
+    found = stage(compared(segment_table(texts.select("id", "twin", "text"), width), "least"), "segments")
+    open_ = texts.join(runs_by_text(found.where("not repeats")), ["id", "twin"]).select("id", "twin", "text", "runs")
+    strings = compared(string_table(open_, width), "least", "content")
+    runs = runs_by_text(found.unionByName(strings).where("repeats"))
     held = texts.join(runs, ["id", "twin"], "left").select("doc", "text", "runs")
     return without_runs(held, width).withColumnRenamed("id", id_col)
