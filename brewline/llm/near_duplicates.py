@@ -6,12 +6,12 @@
    one centre, the class with the most company over all its buckets.
 3. Pairs that could be similar enough by their sizes and signatures are compared on their full sets. Linked
    classes form components.
-4. Where a bucket still spans several components, those outside its largest one are the open cases. Up to
-   ``CENTRES`` of them are compared with everyone else in the bucket. So a class whose only links lead past the
-   first centre is found too.
+4. Where a bucket still spans several components, those outside its largest one are the open cases. If there are
+   at most ``CENTRES`` of them, each is compared with everyone else in the bucket. So a class whose only links lead
+   past the first centre is found too.
 5. A bucket can hold more open cases than that, as in a family of documents that share a template. Two sets that
-   are similar enough must share one of their rarest shingles, whatever they share besides. So these members meet
-   once more by their rarest shingles, which a template does not fill, and no similar pair is left out.
+   are similar enough must share one of their rarest shingles, whatever they share besides. So the members of such
+   buckets meet by their rarest shingles instead, which a template does not fill, and no similar pair is left out.
 
 No bucket is capped and no group is held in one task.
 """
@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm import shingles
@@ -31,7 +31,7 @@ from brewline.llm.components import connected_components
 from brewline.llm.staging import stage
 
 #: Members outside the largest component of a bucket that are compared with all others in it. Where there are
-#: more, all members meet by their rarest shingles as well.
+#: more, all members meet by their rarest shingles instead.
 CENTRES = 8
 #: Counters of shingles. Shingles that share one look more frequent, which costs time but loses no pair.
 COUNTERS = 2**20
@@ -196,11 +196,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     groups = stage(connected_components(links), "groups")
 
     open_ = divided(groups)
-    # all other buckets have each of their open cases as a centre
     crowded = open_.where(F.col("open") > CENTRES).select("bucket").distinct()
-    # the limit on the row number reaches the tasks before the shuffle, so a bucket of any size sends few rows
-    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id"))
-    centres = open_.where("outside").withColumn("drawn", drawn).where(F.col("drawn") <= CENTRES)
+    centres = open_.where(F.col("outside") & (F.col("open") <= CENTRES))
     found = links_of(open_, centres.select("bucket", F.struct("id", "component").alias("centre")))
     if not found.isEmpty():
         links = links.unionByName(found)
