@@ -11,7 +11,9 @@ that the plan has for its length.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,11 +25,16 @@ from pyspark.sql import functions as F
 REMEMBERED_WORDS, SALTS = 600_000, 512
 
 
+#: Places inside a word of a text, with its punctuation, where the byte-level tokenizer always starts a new unit.
+CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=\S)")
+
+
 class WordTokenizer:
     """Token ids of texts, remembering those of words already seen.
 
     The byte-level tokenizer always starts a new unit at a space before a visible character, so the parts of a
-    text cut there can be tokenised one by one and joined.
+    text cut there can be tokenised one by one and joined. New parts are cut further at punctuation, since most of
+    their words are known.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -42,16 +49,19 @@ class WordTokenizer:
         if "" in parts or any(p[0].isspace() for p in parts):
             return self.ids([text])[0]  # runs of white space are units that reach over a cut
         parts = [parts[0], *[" " + p for p in parts[1:]]]
-        known = self.known
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            new = list({p for p in parts if p not in known})
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(parts))
+        found = [*map(self.known.get, parts)]
+        if None in found:
+            if len(self.known) > REMEMBERED_WORDS:  # the words that were seen first are the frequent ones
+                self.known = dict(itertools.islice(self.known.items(), REMEMBERED_WORDS // 2))
+            known = self.known
+            cut = {i: CUTS.split(parts[i]) for i, ids in enumerate(found) if ids is None}
+            new = list({w for words in cut.values() for w in words if w not in known})
             known.update(zip(new, self.ids(new), strict=True))
-            return b"".join([known[p] for p in parts])
+            for i, words in cut.items():
+                found[i] = b"".join([known[w] for w in words])
+                if len(words) == 2:
+                    known[parts[i]] = found[i]
+        return b"".join(found)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

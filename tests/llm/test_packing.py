@@ -52,7 +52,8 @@ def test_round_trip(make, odd_rows):
 
 def test_remembered_words_give_the_same_ids():
     tokenizer = packing.WordTokenizer(packing.byte_tokenizer())
-    for text in ["a b  c", " lead", "trail ", "x\n y \n\nz", "it's 12 €5 a\u00a0b \u3000 c", prose(1), prose(1)]:
+    for text in ["a b  c", " lead", "trail ", "x\n y \n\nz", "it's 12 €5 a\u00a0b \u3000 c", prose(1), prose(1),
+                 "end.\nNext, word\n\nx ². a²\nb y,\n z;! q_.r 1.2,3 e\u0301. f\n\u0301g h\r\ni.\n", "end. word, word\nNext ,\nNext"]:
         assert tokenizer.encode(text) == tokenizer.ids([text])[0]
 
 
@@ -60,3 +61,10 @@ def test_no_documents(make):
     assert packing.pack(packing.tokenized_pieces(make([]), packing.byte_tokenizer())).collect() == []
 
 
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("ab1²_'.,!\n\r é\u0301\u00a0"), max_size=12))
+def test_words_cut_at_punctuation_give_the_same_ids(text):
+    tokenizer = packing.word_tokenizer(packing.byte_tokenizer())
+    assert tokenizer.encode(text) == tokenizer.ids([text])[0]
