@@ -24,7 +24,7 @@ from brewline.llm.samples import labelled_sample
 WIDTH, CODES, FILTERS, HIDDEN = 6, 4, 32, 16
 #: Half a chunk in bytes; a chunk starts at every half.
 HALF = 256
-#: Labelled documents used for training, chunks of each (evenly spread), documents in a step, and steps.
+#: Labelled documents used for training, chunks of each in one pass, documents in a step, and steps.
 TRAINING_ROWS, TRAINING_CHUNKS, BATCH, STEPS = 5000, 6, 24, 1000
 
 
@@ -89,18 +89,21 @@ class ByteNetwork:
         """Trains by Adam on the log loss. Max-pooling passes the error to one place per chunk and filter."""
         rng = np.random.default_rng(seed)
         size = 2 * HALF + WIDTH - 1
-        cut = []
-        for text in texts:
+
+        def cut(text: bytes, turn: int) -> list[np.ndarray]:
+            """Evenly spread chunks; each pass moves on to the ones behind, until all of the text has been seen."""
             n = max(1, -(-len(text) // HALF) - 1)
-            picked = np.unique(np.linspace(0, n - 1, min(n, TRAINING_CHUNKS)).astype(int))
-            cut.append([np.frombuffer(text[i * HALF: (i + 2) * HALF].ljust(size, b"\0"), np.uint8) for i in picked])
+            picked = (np.linspace(0, n, min(n, TRAINING_CHUNKS), endpoint=False).astype(int) + turn) % n
+            return [np.frombuffer(text[i * HALF: (i + 2) * HALF].ljust(size, b"\0"), np.uint8) for i in picked]
+
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         p = self.p
         order = np.concatenate([rng.permutation(len(texts)) for _ in range(-(-STEPS * BATCH // len(texts)))])
         for step in range(1, STEPS + 1):
             some = order[(step - 1) * BATCH: step * BATCH]
-            chunks = np.array([c for i in some for c in cut[i]])
-            row = np.repeat(np.arange(len(some)), [len(cut[i]) for i in some])
+            held = [cut(texts[i], (step - 1) * BATCH // len(texts)) for i in some]
+            chunks = np.array([c for chunks in held for c in chunks])
+            row = np.repeat(np.arange(len(some)), [*map(len, held)])
             share = 1 / np.bincount(row)[row][:, None]
             best, spot = self.strongest(chunks)
             means = np.zeros((len(some), FILTERS), np.float32)
@@ -128,7 +131,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", id
     """Id and ``score``, the probability of label 1, for every document; learned from ``labels`` (id, label).
 
     Labels without a document, NULL labels and ids with labels of both kinds teach nothing. Null texts score
-    as empty ones. Without both kinds of label every score is 0.5. Rows are scored one by one.
+    as empty ones. Without both kinds of label every score is 0.5. Rows are scored one by one. Other columns are
+    ignored.
     """
     sample = labelled_sample(docs, labels, label, TRAINING_ROWS, id_col, text_col).toArrow()
     known = sample.column("label").to_numpy().astype(np.float32)

@@ -93,7 +93,7 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.nda
         fewer = share.copy()
         fewer[at, weakest] = 0
         left = fewer.sum(axis=1, keepdims=True)
-        fewer /= np.where(left > 0, left, 1)
+        fewer = improve(fewer / np.where(left > 0, left, 1))
         now = fitness(fewer)
         drop = (left[:, 0] > 0) & (best - now < 0.5 * np.log(n[:, 0] + 1))
         if not drop.any():
@@ -107,7 +107,8 @@ def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_i
     """Id, ``lang_pred`` (the largest share), ``score`` (that share) and ``languages`` (all selected, largest first).
 
     Learns from the rows that ``learn_from`` marks and that have a language. Null texts and texts without a letter
-    are ``und`` with score 0 and no languages, and so is everything if no row has a language.
+    are ``und`` with score 0 and no languages, and so is everything if no row has a language. Every row is judged alone,
+    repeated ones too, and other columns are ignored.
     """
     langs, table = learn(docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
 

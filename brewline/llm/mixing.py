@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from brewline.llm.staging import stage
 
 
+#: Largest mean that is drawn at once. A larger one is the sum of several draws, which keeps the distribution's table short.
+DRAW = 100.0
+
+
 def poisson_steps(mean: float) -> list[float]:
     """The distribution function at 0, 1, 2, ... up to the first value that doubles cannot tell from 1."""
     steps, total, k = [], 0.0, 0
@@ -29,7 +33,7 @@ def poisson_steps(mean: float) -> list[float]:
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None, evenness: float, source_col: str) -> DataFrame:
-    """Each source with ``steps``, its Poisson distribution function. A row per source, however many."""
+    """Each source with ``parts``, its number of draws, and ``steps``, their Poisson distribution function."""
     sizes = docs.groupBy(F.col(source_col).alias("of_source")).count()
     if weights is None:
         share = F.pow("count", F.lit(1 - evenness))
@@ -42,9 +46,10 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None, evenness: fl
     def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rates = frame["share"] / (shares or 1.0) * (total or 0) / frame["count"]
-            yield pd.DataFrame({"of_source": frame["of_source"], "steps": [poisson_steps(r) for r in rates]})
+            parts = [max(1, math.ceil(r / DRAW)) for r in rates]
+            yield pd.DataFrame({"of_source": frame["of_source"], "parts": parts, "steps": [poisson_steps(r / n) for r, n in zip(rates, parts, strict=True)]})
 
-    return stage(sized.mapInPandas(run, "of_source string, steps array<double>"), "rates")
+    return stage(sized.mapInPandas(run, "of_source string, parts int, steps array<double>"), "rates")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, evenness: float = 0.5, seed: int = 17,
@@ -56,13 +61,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, evenne
     the input on average. NULL is a source of its own. Rows equal in id and text draw alike. Every column
     stays; an input column called ``copy`` is replaced.
     """
-    rates = source_rates(docs, weights, evenness, source_col)
+    rates = source_rates(docs, weights, evenness, source_col).select(F.struct("*").alias("rate"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "copy"]).alias("row")
     key = [F.col(f"`{id_col}`"), F.col(f"`{text_col}`"), F.lit(seed)]
-    even = F.shiftrightunsigned(F.xxhash64(*key), 11) * F.lit(2.0**-53)
-    kept = [F.col(f"docs.`{c}`") for c in docs.columns if c != "copy"]
+    even = lambda draw: F.shiftrightunsigned(F.xxhash64("key", draw), 11) * F.lit(2.0**-53)
+    held = docs.select(row, F.col(f"`{source_col}`").alias("source"), F.xxhash64(*key).alias("key"))
     # a stored table of rates has a known size: Spark broadcasts it if that is small, and joins by source otherwise
-    drawn = docs.alias("docs").join(rates, F.col(f"docs.`{source_col}`").eqNullSafe(F.col("of_source"))).select(
-        *kept, F.size(F.filter("steps", lambda s: s <= even)).alias("copies")).where("copies > 0")
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-    order = F.xxhash64(*key, "copy")
-    return copies.repartition(order).sortWithinPartitions(order)
+    drawn = held.join(rates, F.col("source").eqNullSafe(F.col("rate.of_source")))
+    copies = F.aggregate(F.sequence(F.lit(1), "rate.parts"), F.lit(0), lambda n, draw: n + F.size(F.filter("rate.steps", lambda s: s <= even(draw))))
+    drawn = drawn.select("row", "key", copies.alias("copies")).where("copies > 0")
+    order = F.xxhash64("key", "copy")
+    mixed = drawn.select("row", "key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).repartition(order).sortWithinPartitions(order)
+    return mixed.select("row.*", "copy")

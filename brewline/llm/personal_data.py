@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: The fixed kinds, in the order of reports.
 KINDS = ("email", "ip", "card", "phone")
-ADDED = "secret"
+ADDED, SHORT = "secret", "password"
 #: Parts a text at matches. Texts that hold it get another private character there, which changes no match.
 MARK, OTHER = "\ue000", "\ue001"
 
@@ -33,7 +33,11 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 PHONE_SHAPE = r"(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9])"
-CANDIDATE = rf"(?<![A-Za-z0-9+(])(?:{PHONE_SHAPE}|(?=[A-Za-z]{{0,40}}[0-9])[A-Za-z0-9]{{12,}}+)"
+#: A string right behind a word for a password and a sign, as in "pwd = x", may have any length and make-up.
+NAMED = r"(?<=(?i:password|passwd|pwd|token|secret|apikey)[\"']?\s?[:=]\s?[\"']?)[^\s\"'<>,;:=]{4,}+"
+CANDIDATE = rf"(?<![A-Za-z0-9+(])(?:{PHONE_SHAPE}|(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+)|{NAMED}"
+#: Texts that can hold a candidate.
+PROMISING = r"[0-9]|(?i:password|passwd|pwd|token|secret|apikey)"
 #: Words that announce a password, key, card or phone number.
 ANNOUNCING = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "card", "visa", "phone", "tel", "call")
 CONTEXT = 14  # characters before a candidate that the labelers see
@@ -97,7 +101,8 @@ def candidates(text: Column, fixed: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    return F.when(value.rlike(f"^{PHONE_SHAPE}$"), "phone").when(value.rlike("^[0-9]{13,19}$"), "card").otherwise(ADDED)
+    long = value.rlike("^(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}$")
+    return F.when(value.rlike(f"^{PHONE_SHAPE}$"), "phone").when(value.rlike("^[0-9]{13,19}$"), "card").when(long, ADDED).otherwise(SHORT)
 
 
 def votes(span: Column) -> dict[str, Column]:
@@ -151,7 +156,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
     sees one count per combination of votes and feature values, of which there are a fixed number.
     """
     text, span = F.col(text_col), F.col("span")
-    spans = docs.where(text.rlike("[0-9]")).select(text.alias("text"), fixed_spans(text).alias("fixed")).select(F.explode(candidates(F.col("text"), F.col("fixed"))).alias("span"))
+    spans = docs.where(text.rlike(PROMISING)).select(text.alias("text"), fixed_spans(text).alias("fixed")).select(F.explode(candidates(F.col("text"), F.col("fixed"))).alias("span"))
     columns = {"kind": kind_of(span["value"]), **{f"vote_{k}": v for k, v in votes(span).items()}, **features(span)}
     rows = spans.select(*[c.alias(k) for k, c in columns.items()]).groupBy(*columns).count().collect()
     model: dict[str, float] = {}
@@ -190,7 +195,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     model = fit(docs, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     dotted = docs.withColumn("fixed_spans", F.when(text.rlike("[0-9@]"), fixed_spans(text)).otherwise(fixed_spans(F.lit(""))))
-    return dotted.withColumn("personal_spans", F.when(text.rlike("[0-9]"), F.array_sort(F.concat("fixed_spans", added_spans(text, F.col("fixed_spans"), model)))).otherwise(F.col("fixed_spans")))
+    return dotted.withColumn("personal_spans", F.when(text.rlike(PROMISING), F.array_sort(F.concat("fixed_spans", added_spans(text, F.col("fixed_spans"), model)))).otherwise(F.col("fixed_spans")))
 
 
 def masked(text: Column, spans: Column) -> Column:

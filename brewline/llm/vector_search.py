@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block, queries in a block, bits kept of a component, and exact vectors read at a time.
 ROWS, QUERIES, CELL_BITS, READ = 4096, 4096, 6, 64
-#: Scaled components from this size on could exceed a 64-bit score; such vectors count as not finite.
-TOO_LARGE = 2.0**28
+#: Scaled components from this size on could exceed 64 bits in a score. Their vectors are scored with numbers of any length.
+WIDE = 2.0**28
 
 
 def scaled(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    """``id``, ``size`` and the components ``floor(scale * x)`` as 64-bit bytes, of vectors that take part."""
+    """``id``, ``size`` and the components ``floor(scale * x)`` as bytes of doubles, of vectors that take part."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -30,8 +30,8 @@ def scaled(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> Data
                 values = x.values.to_numpy(zero_copy_only=False).astype(float) if x.is_valid else np.zeros(0)
                 with np.errstate(invalid="ignore", over="ignore"):
                     whole = np.floor(scale * values)
-                if key is not None and len(whole) and np.all(np.abs(whole) < TOO_LARGE):
-                    rows.append((key, len(whole), whole.astype(np.int64).tobytes()))
+                if key is not None and len(whole) and np.isfinite(whole).all():
+                    rows.append((key, len(whole), whole.tobytes()))
             columns = list(zip(*rows, strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.binary()), strict=True)], ["id", "size", "vector"])
 
@@ -59,12 +59,38 @@ def search_block(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
         yield int(query_id), best, scores
 
 
+def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As ``search_block``, for components of any size. Scores beyond 64 bits become the nearest 64-bit number."""
+    wide, wide_queries = (np.abs(m).max(axis=1) >= WIDE for m in (rows, queries))
+    exact = lambda m: np.array([[int(x) for x in row] for row in m], object).reshape(m.shape)
+    large = exact(rows[wide])
+    if (~wide).any() and (~wide_queries).any():
+        found = search_block(ids[~wide], rows[~wide].astype(np.int64), query_ids[~wide_queries], queries[~wide_queries].astype(np.int64), k)
+    else:
+        found = ((int(q), np.zeros(0, np.int64), np.zeros(0, np.int64)) for q in query_ids[~wide_queries])
+
+    def ranked(query_id: int, pairs: list[tuple[int, int]]) -> tuple[int, np.ndarray, np.ndarray]:
+        best = sorted((-score, i) for i, score in pairs if i != query_id)[:k]
+        return query_id, np.array([i for _, i in best], np.int64), np.array([max(-(2**63), min(2**63 - 1, -s)) for s, _ in best], np.int64)
+
+    for (query_id, best, scores), query in zip(found, queries[~wide_queries], strict=True):
+        if len(large):
+            more = zip(ids[wide].tolist(), large @ exact(query[None])[0], strict=True)
+            yield ranked(query_id, [*zip(best.tolist(), scores.tolist(), strict=True), *more])
+        else:
+            yield query_id, best, scores
+    if wide_queries.any():
+        every = exact(rows)
+        for query_id, query in zip(query_ids[wide_queries].tolist(), exact(queries[wide_queries]), strict=True):
+            yield ranked(query_id, list(zip(ids.tolist(), every @ query, strict=True)))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` from 1, id and ``score`` of the k best rows of ``vectors`` for each query.
 
     A query skips the row with its own id. Only vectors of one size are compared. Vectors that are null or
     empty, or hold a null or non-finite component, take no part; nor do rows without an id. Fewer than k other
-    rows are all returned. Rows that share an id are each a result.
+    rows are all returned. Rows that share an id are each a result. Scores are exact up to 64 bits.
     """
     rows, asked = scaled(vectors, scale, id_col, vector_col), scaled(queries, scale, id_col, vector_col)
     blocks, query_blocks = -(-vectors.count() // ROWS) or 1, -(-queries.count() // QUERIES) or 1
@@ -76,8 +102,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 10
     def run(held: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []
         if held.num_rows and wanted.num_rows:
-            matrix = lambda t: np.frombuffer(b"".join(t.column("vector").to_pylist()), np.int64).reshape(t.num_rows, -1)
-            found = list(search_block(held.column("id").to_numpy(), matrix(held), wanted.column("id").to_numpy(), matrix(wanted), k))
+            matrix = lambda t: np.frombuffer(b"".join(t.column("vector").to_pylist())).reshape(t.num_rows, -1)
+            found = list(search(held.column("id").to_numpy(), matrix(held), wanted.column("id").to_numpy(), matrix(wanted), k))
         ids, best, scores = zip(*found, strict=True) if found else ([], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)])
         return pa.table({"query_id": np.repeat(np.array(ids, np.int64), [len(b) for b in best] if found else []), "id": np.concatenate(best), "score": np.concatenate(scores)})
 

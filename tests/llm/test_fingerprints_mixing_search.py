@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -34,16 +35,33 @@ def test_sources_reach_their_weights(spark):
     assert mix_sources(docs.where("false")).collect() == []
 
 
+def test_large_rates_and_columns_with_the_names_of_helpers(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "big") for i in range(50_000)] + [(-1, "rare", "tiny")], "doc_id long, text string, source string")
+    docs = docs.selectExpr("*", "1 as copies", "2 as steps", "3 as of_source", "4 as parts", "5 as row")
+    mixed = mix_sources(docs, {"big": 0.2, "tiny": 0.8})
+    assert mixed.columns == [*docs.columns, "copy"]
+    rare = [r.copy for r in mixed.where("source = 'tiny'").select("copy").collect()]
+    assert sorted(rare) == list(range(1, len(rare) + 1)) and abs(len(rare) - 40_000) < 1000
+
+
+def test_copies_per_document_follow_the_distribution(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "b" if i % 4 else "a") for i in range(40_000)], "doc_id long, text string, source string")
+    copies = Counter(Counter(r.doc_id for r in mix_sources(docs, {"a": 0.5, "b": 0.5}).select("doc_id").where("source = 'a'").collect()).values())
+    for k in range(1, 6):  # documents of source a appear twice on average
+        assert abs(copies[k] - 10_000 * math.exp(-2) * 2**k / math.factorial(k)) < 200
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in rng.normal(size=8).round(1)]) for i in range(3000)]
     vectors[7] = (7, None)
     vectors[8] = (8, [*vectors[9][1][:7], None])
     vectors[100] = (100, [*vectors[9][1][:7], float("nan")])
+    vectors[11], vectors[200] = (11, [3e5, *vectors[11][1][1:]]), (200, [*vectors[9][1][:7], -1e6])
     vectors += [(4000, [1.0, 2.0]), (4001, [])]
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").withColumn("score", F.lit("x"))
     got = nearest(df, df.where("vec_id % 100 = 0")).collect()
-    held = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in vectors if v and len(v) == 8 and None not in v and np.isfinite(v).all()}
+    held = {i: np.array([*map(int, np.floor(1024 * np.array(v)))], object) for i, v in vectors if v and len(v) == 8 and None not in v and np.isfinite(v).all()}
     want = [(q, rank, i, s) for q in held if q % 100 == 0
             for rank, (s, i) in enumerate(sorted(((int(held[q] @ v), i) for i, v in held.items() if i != q), key=lambda x: (-x[0], x[1]))[:10], 1)]
     assert sorted(map(tuple, got)) == sorted(want)

@@ -41,6 +41,13 @@ def test_secrets_are_added_and_masked(make):
     assert texts == {f'see token = "<secret>" or mail <email>, but not abcdefghijk{i}' for i in range(40)}
 
 
+def test_short_passwords_behind_their_name(make):
+    rows = [(1, "password: hunter2"), (2, "PWD='correct-horse' ok"), (3, "no token here, secret garden"), (4, "x" * 60 + "1 end")] + [(i, f"plain {i}") for i in range(10, 30)]
+    found = find_personal_data(make(rows))
+    texts = {r[0]: r[1] for r in found.select("doc_id", masked(found.text, found.personal_spans)).collect()}
+    assert texts[1] == "password: <password>" and texts[2] == "PWD='<password>' ok" and texts[3] == rows[2][1]
+
+
 def test_agreement_of_votes():
     chance = agree({(True, True, True, True): 50, (False, False, False, False): 50, (True, True, False, True): 5})
     assert chance[True, True, True, True] > 0.9 > 0.1 > chance[False, False, False, False] and chance[True, True, False, True] > 0.5
