@@ -21,11 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, labels(spark, folder)).where(F.col("toxicity") < toxicity.THRESHOLD).select(*COLUMNS)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key`` of their own: the id, or a hash of id and text where the id is missing or shared."""
+    shared = stage(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("shared")), "shared-ids")
+    marked = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left")
+    return marked.select(*COLUMNS, F.when(F.col("shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")).alias("key"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id. Rows without an id all stay."""
-    kept = near_duplicates.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    """One document of each group of near copies, the one with the smallest key (its id, unless that is missing or shared)."""
+    keyed = with_keys(docs)
+    kept = near_duplicates.near_duplicates(keyed, id_col="key").where("kept").select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
