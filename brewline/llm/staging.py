@@ -32,3 +32,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     finally:
         conf.set(key, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now: it does so only once the JVM has collected their plans."""
+    spark.sparkContext._jvm.System.gc()
