@@ -1,32 +1,30 @@
 """Layer tables: where bronze, silver and gold tables live and how they are written.
 
-Tables are Parquet, registered in the session catalog as ``layer.table`` and
-stored at ``<root>/<layer>/<table>``. The root defaults to a ``brewline``
-folder under ``spark.sql.warehouse.dir``, the cluster's shared table location.
+A table is a folder ``<root>/<layer>/<table>`` with Parquet data and a small record: which data folder is current, and
+the columns. The record is replaced in one step, after its data is complete. So a failed write leaves the old table
+readable, and any later session or process finds the table with all its columns by its path alone. The root defaults
+to a ``brewline`` folder under ``spark.sql.warehouse.dir``, the cluster's shared table location.
 
 Writes:
 
-* :meth:`LayerStore.overwrite` replaces rows and schema (a full refresh);
+* :meth:`LayerStore.overwrite` replaces rows and schema (a full refresh), also with a query that reads the same table;
 * :meth:`LayerStore.append` appends by column name, creating the table;
-* :meth:`LayerStore.append_evolving` first adds new columns to the table, so
-  older rows read NULL there;
-* :meth:`LayerStore.replace` replaces a table with a query that may read the
-  same table: the result is staged first, which also cuts its lineage.
-
-Every full write goes to a folder of its own, and the catalog points to it
-only once it is complete. A failed write leaves the old table readable, two
-jobs may write one table at once, and a frame that a write returned keeps its
-rows after later writes. A session without the table's catalog entry finds the
-last complete folder on disk. Old folders stay for running readers; remove
-them with the retention of the warehouse.
+* :meth:`LayerStore.append_evolving` first adds new columns to the table, so older rows read NULL there;
+* :meth:`LayerStore.append_parts` appends rows that replace those of the same part, such as a month or a micro-batch.
+
+Every full write goes to a data folder of its own. Two jobs may write one table at once, and a frame that a write
+returned keeps its rows after later writes. Old folders stay for running readers; remove them with the retention of the
+warehouse. For SQL, each table also has a catalog entry ``layer.table``, which follows the record.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -41,6 +39,87 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+@dataclass
+class TableFolder:
+    """Parquet data in one folder, with a record of the current data and its columns."""
+
+    spark: SparkSession
+    path: str
+
+    def _fs(self, path: str):
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), where
+
+    def current(self, folder: str = "*") -> tuple[str, T.StructType] | None:
+        """Data folder and columns by the latest record, or by the latest of the named data folder, if there is one."""
+        fs, pattern = self._fs(f"{self.path}/_records/*.{folder}.json")
+        found = max((f.getPath() for f in fs.globStatus(pattern) or []), key=lambda p: p.getName(), default=None)
+        if found is None:
+            return None
+        stream = fs.open(found)
+        try:
+            schema = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return f"{self.path}/{found.getName().split('.')[1]}", T.StructType.fromJson(schema)
+
+    def point_to(self, folder: str, schema: T.StructType) -> None:
+        """Makes a complete data folder the current one. The new record appears under its name only when it is whole."""
+        name = f"{self.path}/_records/{time.time_ns():020d}.{os.path.basename(folder)}"
+        fs, draft = self._fs(f"{name}.{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
+        out.close()
+        if not fs.rename(draft, self._fs(f"{name}.json")[1]):
+            raise OSError(f"cannot write the record {name}.json")
+
+    def read(self) -> DataFrame | None:
+        at = self.current()
+        return self.spark.read.schema(at[1]).parquet(at[0]).select(*[F.col(f"`{c}`") for c in at[1].names]) if at else None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Writes the rows to a new data folder, which then becomes the current one. ``df`` may read this table."""
+        folder = self._new_folder()
+        df.write.parquet(folder)
+        self.point_to(folder, df.schema)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def _new_folder(self) -> str:
+        return f"{self.path}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def widen(self, schema: T.StructType, folder: str | None = None) -> tuple[str, T.StructType]:
+        """Creates the table, or adds the columns that it lacks; returns data folder and columns.
+
+        A named ``folder`` becomes the current one, with the columns that it had.
+        """
+        at = self.current(folder or "*")
+        if at is None:
+            at = (f"{self.path}/{folder}" if folder else self._new_folder()), schema
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(at[0])
+            self.point_to(*at)
+        known = {c.lower() for c in at[1].names}
+        new = [T.StructField(f.name, f.dataType) for f in schema.fields if f.name.lower() not in known]
+        if new or self.current()[0] != at[0]:
+            at = at[0], T.StructType([*at[1].fields, *new])
+            self.point_to(*at)
+        return at
+
+    def append(self, df: DataFrame, parts: Sequence[str] = (), hidden: Sequence[str] = (), folder: str | None = None) -> None:
+        """Adds rows by column name, and new columns to the table.
+
+        With ``parts``, the rows replace all earlier ones with the same values in these columns, so that a load can be
+        repeated. ``hidden`` columns are not shown when the table is read.
+        """
+        at, schema = self.widen(T.StructType([f for f in df.schema.fields if f.name not in hidden]), folder)
+        kinds = {f.name.lower(): f for f in schema.fields}
+        typed = [F.col(f"`{c}`") if c in hidden else F.col(f"`{c}`").cast(kinds[c.lower()].dataType).alias(kinds[c.lower()].name) for c in df.columns]
+        writer = df.select(*typed).write
+        if parts:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(at)
+        else:
+            writer.mode("append").parquet(at)
+
+
 @dataclass
 class LayerStore:
     """Catalog databases and storage root for the three layers."""
@@ -63,118 +142,77 @@ class LayerStore:
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
 
-    def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}") or self._recover(layer, table)
-
-    def _files(self, pattern: str) -> list[str]:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-        return [str(f.getPath()) for f in found or []]
+    def table(self, layer: str, table: str) -> TableFolder:
+        return TableFolder(self.spark, self.path(layer, table))
 
-    def has_files(self, folder: str) -> bool:
-        return bool(self._files(f"{folder}/*.parquet"))
-
-    def _recover(self, layer: str, table: str) -> bool:
-        """Registers the last complete version that an earlier session wrote, if there is one."""
-        found = self._files(f"{self.path(layer, table)}/version-*/_SUCCESS")
-        if found:
-            self._point(layer, table, os.path.dirname(max(found)))
-        return bool(found)
+    def exists(self, layer: str, table: str) -> bool:
+        return self.table(layer, table).current() is not None
 
-    def _point(self, layer: str, table: str, folder: str, schema: T.StructType | None = None) -> None:
-        """Makes the catalog entry lead to a complete folder, also while another job does the same."""
+    def read(self, layer: str, table: str) -> DataFrame:
+        """Scans a stored layer table."""
+        found = self.table(layer, table).read()
+        if found is None:
+            raise ValueError(f"there is no table {layer}.{table} in {self.root}")
+        return found
+
+    def _list(self, layer: str, table: str) -> None:
+        """Makes the catalog entry follow the table's record, also while another job does the same."""
+        name, (folder, schema) = self.name(layer, table), self.table(layer, table).current()
         for attempt in range(20):
-            self.drop(layer, table)
             try:
-                self.spark.catalog.createTable(self.name(layer, table), folder, "parquet", schema)
+                if self.spark.catalog.tableExists(name):
+                    if self.spark.table(name).schema == schema:
+                        self.spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+                        return
+                    self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+                self.spark.catalog.createTable(name, folder, "parquet", schema)
                 return
             except AnalysisException as e:
-                if "ALREADY_EXISTS" not in str(e) or attempt == 19:
+                if attempt == 19 or not ("ALREADY_EXISTS" in str(e) or "NOT_FOUND" in str(e)):
                     raise
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Scans a stored layer table, refreshing cached file listings first."""
-        n = self.name(layer, table)
-        self.exists(layer, table)
-        self.spark.catalog.refreshTable(n)
-        return self.spark.table(n)
-
     # writes ---------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
-        """Full refresh: replaces rows and schema; returns the stored table.
+        """Full refresh: replaces rows and schema; returns the stored table. ``df`` may read the same table.
 
         ``cluster_by`` sorts rows within each output file (no shuffle), so the
         Parquet row-group statistics of those columns let readers skip data.
         """
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
-        folder = f"{self.path(layer, table)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(folder)
-        self._point(layer, table, folder)
-        return self.spark.read.parquet(folder)
-
-    def drop(self, layer: str, table: str) -> None:
-        """Removes the catalog entry (table or view); the stored files stay."""
-        n = self.name(layer, table)
-        if not self.spark.catalog.tableExists(n):
-            return
-        try:
-            kind = self.spark.catalog.getTable(n).tableType
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {_quote(n)}")
-        except AnalysisException as e:
-            if "NOT_FOUND" not in str(e):  # another job has just dropped it
-                raise
-
-    def register(self, layer: str, table: str, schema: T.StructType) -> None:
-        """Creates the catalog entry over the table folder when it is missing."""
-        if self.exists(layer, table):
-            return
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        loc = self.path(layer, table).replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {_quote(self.name(layer, table))} ({cols}) USING parquet LOCATION '{loc}'")
+        out = self.table(layer, table).replace(df.sortWithinPartitions(*cluster_by) if cluster_by else df)
+        self._list(layer, table)
+        return out
 
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Appends by column name, creating the table if needed; returns the appended rows."""
-        self.register(layer, table, df.schema)
-        target = self.read(layer, table).columns
-        df.select(*target).write.mode("append").format("parquet").insertInto(self.name(layer, table))
+        """Appends by column name, creating the table if needed; columns that it lacks are left out. Returns the appended rows."""
+        held = self.table(layer, table)
+        at = held.current()
+        have = {c.lower() for c in at[1].names} if at else None
+        held.append(df if have is None else df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() in have]))
+        self._list(layer, table)
         return df
 
-    def stream_path(self, layer: str, table: str, feed: str) -> str:
-        return self.path(layer, f"{table}_{feed}")
-
-    def append_stream(self, rows: DataFrame, layer: str, table: str, feed: str) -> DataFrame:
-        """Appends all that a stream has to offer, each row once, and returns the feed's stored rows.
-
-        Every feed has a folder and a checkpoint of its own. The table is the feed that was appended last. Columns
-        of earlier runs stay, and read NULL where a run lacks them.
-        """
-        folder = self.stream_path(layer, table, feed)
-        rows.writeStream.trigger(availableNow=True).format("parquet").option("path", folder).option(
-            "checkpointLocation", self.checkpoint_location(f"{layer}_{table}_{feed}")).start().awaitTermination()
-        self._point(layer, table, folder, rows.schema)
-        return self.read(layer, table)
-
     def append_evolving(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append that first widens the table with columns it lacks; older rows read NULL."""
-        self.register(layer, table, df.schema)
-        self.widen(layer, table, df.schema)
-        target = self.read(layer, table)
-        aligned = df
-        for f in target.schema.fields:
-            if f.name not in df.columns:
-                aligned = aligned.withColumn(f.name, F.lit(None).cast(f.dataType))
-        aligned.select(*target.columns).write.mode("append").format("parquet").insertInto(self.name(layer, table))
+        self.table(layer, table).append(df)
+        self._list(layer, table)
         return df
 
-    def widen(self, layer: str, table: str, schema: T.StructType) -> list[str]:
-        """Adds to the table any column of ``schema`` it lacks; returns the added names."""
-        have = {c.lower() for c in self.read(layer, table).columns}
-        new = [f for f in schema.fields if f.name.lower() not in have]
-        if new:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-            self.spark.sql(f"ALTER TABLE {_quote(self.name(layer, table))} ADD COLUMNS ({cols})")
-        return [f.name for f in new]
+    def append_parts(self, df: DataFrame, layer: str, table: str, parts: Sequence[str]) -> None:
+        """Append that widens the table and replaces earlier rows of the same parts, so that a load can be repeated."""
+        self.table(layer, table).append(df, parts)
+
+    def append_batch(self, df: DataFrame, layer: str, table: str, feed: str, number: int) -> None:
+        """Appends a stream's micro-batch; one that comes again replaces itself.
+
+        Every feed has a data folder of its own, and the table is the feed that was appended or shown last.
+        """
+        self.table(layer, table).append(df.withColumn("_batch_no", F.lit(number)), ["_batch_no"], ["_batch_no"], f"feed-{feed}")
+
+    def show_feed(self, layer: str, table: str, feed: str, schema: T.StructType) -> DataFrame:
+        """Makes a feed's rows the table, also if it has none yet, and returns them."""
+        self.table(layer, table).widen(schema, f"feed-{feed}")
+        self._list(layer, table)
+        return self.read(layer, table)
 
     # scratch: staged results and stream checkpoints ------------------------------------------------
     @property
@@ -205,7 +243,3 @@ class LayerStore:
     def checkpoint_location(self, name: str) -> str:
         """Checkpoint folder of a streaming query, in the scratch folder."""
         return os.path.join(self.scratch, "streams", name)
-
-    def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Replaces a table with a result that may read that same table: its old folder stays as it is."""
-        return self.overwrite(df, layer, table)

@@ -137,7 +137,7 @@ def test_store_append_widen_and_self_replace(spark, scratch_dir):
     rows = sorted(tuple(r) for r in store.read("bronze", "t").collect())
     assert rows == [("a", None), ("b", "new")]
     current = store.read("bronze", "t")
-    store.replace(current.filter(F.col("v") == "b"), "bronze", "t")
+    store.overwrite(current.filter(F.col("v") == "b"), "bronze", "t")
     assert [tuple(r) for r in store.read("bronze", "t").collect()] == [("b", "new")]
     store.append(spark.createDataFrame([("c", None)], "v string, extra string"), "bronze", "t")
     assert store.read("bronze", "t").count() == 2

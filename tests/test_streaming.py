@@ -139,7 +139,7 @@ def test_a_repeated_batch_does_not_count_a_moved_line_twice(spark, scratch_dir):
     store = _store(spark, scratch_dir)
     first = _rows(billing.stream_daily_sales_totals(spark, landing, store=store))
     log = billing.billing_log(store, "daily_totals", landing)
-    log.append(billing.clean_billing(spark.read.parquet(os.path.join(landing, "billing_lines.parquet"))))
+    log.merge(billing.clean_billing(spark.read.parquet(os.path.join(landing, "billing_lines.parquet"))))
     assert _rows(billing.stream_daily_sales_totals(spark, landing, store=store)) == first
 
 
