@@ -29,6 +29,8 @@ _STEPS = (
     ("dim_distributor", "_dim_distributor"),
     ("order_rows", "_order_rows"),
     ("orders_clean", "_orders_clean"),
+    ("region_names", "_region_names"),
+    ("outlet_history", "_outlet_history"),
 )
 
 

@@ -8,6 +8,8 @@ settled per business key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +52,8 @@ BILLING_OPTIONAL_FIELDS = ("ZZLOYALTY_ID", "ZZPROMO_CODE")
 BILLING_KEY = ("billing_doc", "line_item")
 
 
-def clean_billing(raw: DataFrame) -> DataFrame:
-    """Types and renames raw billing lines into the 25 clean columns, one row per input row."""
+def clean_billing(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Types and renames raw billing lines into the 25 clean columns, one row per input row; ``keep`` adds raw ones."""
     raw = ensure_columns(raw, BILLING_OPTIONAL_FIELDS + ("_rescued_data",))
     t = clean_text
     return raw.select(
@@ -80,6 +82,7 @@ def clean_billing(raw: DataFrame) -> DataFrame:
         t("ZZLOYALTY_ID").alias("loyalty_id"),
         t("ZZPROMO_CODE").alias("promo_code"),
         F.col("_rescued_data").isNotNull().alias("has_data_quality_issues"),
+        *keep,
     )
 
 

@@ -20,6 +20,7 @@ FEEDS = (
     "order_syncs",
     "distributor_sheets",
     "weather_docs",
+    "station_regions",
     "holiday_calendar",
 )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from brewline import duckdb_sql
-from brewline.jobs import extras, layers, reports
+from brewline.jobs import extras, landings, layers, outlets, products, reports, supply
+from brewline.streaming import billing
 from tests.compare import diff_summary, duckdb_rows, normalise
 from tests.conftest import data_dir
 
@@ -70,6 +71,18 @@ QUERIES = {
     "check_bronze_billing_count": reports.check_bronze_billing_count,
     "weather_nested_summary": reports.weather_nested_summary,
     "silver_layer_summary": reports.silver_layer_summary,
+    "distributor_header_check": supply.distributor_header_check,
+    "distributor_region_coverage": supply.distributor_region_coverage,
+    "order_line_fulfilment": supply.order_line_fulfilment,
+    "outlet_history": outlets.outlet_history,
+    "products_bought_together": products.products_bought_together,
+    "weather_daily_sales": supply.weather_daily_sales,
+    "orphan_customer_recovery": outlets.orphan_customer_recovery,
+    "outlet_credit_exposure": outlets.outlet_credit_exposure,
+    "sales_by_region_at_sale": outlets.sales_by_region_at_sale,
+    "promotion_uplift": products.promotion_uplift,
+    "bronze_billing_append": landings.bronze_billing_append,
+    "billing_log_compaction": billing.billing_log_compaction,
     "silver_weather_daily": extras.silver_weather_daily,
     "billing_landing_latency": extras.billing_landing_latency,
     "invoice_currency_unit_mix": extras.invoice_currency_unit_mix,
