@@ -35,9 +35,10 @@ PATTERNS = {
 PHONE_SHAPE = r"(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9])"
 #: A string right behind a word for a password and a sign, as in "pwd = x", may have any length and make-up.
 NAMED = r"(?<=(?i:password|passwd|pwd|token|secret|apikey)[\"']?\s?[:=]\s?[\"']?)[^\s\"'<>,;:=]{4,}+"
-CANDIDATE = rf"(?<![A-Za-z0-9+(])(?:{PHONE_SHAPE}|(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+)|{NAMED}"
-#: Texts that can hold a candidate.
-PROMISING = r"[0-9]|(?i:password|passwd|pwd|token|secret|apikey)"
+CANDIDATE = rf"(?<![A-Za-z0-9+(])(?:{PHONE_SHAPE}|(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+)"
+#: Texts that can hold such a string, and texts that can hold any candidate. Only the former pay for the longer search.
+NAMING = r"(?i:password|passwd|pwd|token|secret|apikey)[\"']?\s?[:=]"
+PROMISING = f"[0-9]|{NAMING}"
 #: Words that announce a password, key, card or phone number.
 ANNOUNCING = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "card", "visa", "phone", "tel", "call")
 CONTEXT = 14  # characters before a candidate that the labelers see
@@ -95,7 +96,8 @@ def fixed_spans(text: Column) -> Column:
 
 def candidates(text: Column, fixed: Column) -> Column:
     """Looser shapes that touch no fixed span, with the characters before them."""
-    free = F.filter(matches(text, CANDIDATE), lambda m: ~F.exists(fixed, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+    found = F.when(text.rlike(NAMING), matches(text, f"{CANDIDATE}|{NAMED}")).otherwise(matches(text, CANDIDATE))
+    free = F.filter(found, lambda m: ~F.exists(fixed, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
     return F.transform(free, lambda m: F.struct(m["start"], m["end"], m["value"], F.substring(
         text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT))).alias("before")))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.bytetext import range_hashes, slices
-from brewline.llm.staging import free_shuffles, stage
+from brewline.llm.staging import stage
 
 #: Length of the substrings whose least hash marks a segment. Longer ones repeat less often by chance, shorter ones
 #: make longer segments.
@@ -148,11 +148,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 100, id_col: str = "d
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     twin = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), START_BITS + 1), START_BITS)
     texts = texts.select("doc", F.coalesce("doc", F.lit(2**63 - 1)).alias("id"), twin.alias("twin"), "text")
-    found = stage(compared(segment_table(texts.select("id", "twin", "text"), width), "least"), "segments")
-    free_shuffles(docs.sparkSession)
+    found = stage(compared(segment_table(texts.select("id", "twin", "text"), width), "least"), "segments", free_shuffles=True)
     open_ = texts.join(runs_by_text(found.where("not repeats")), ["id", "twin"]).select("id", "twin", "text", "runs")
-    strings = stage(compared(string_table(open_, width), "least", "content").where("repeats"), "strings")
-    free_shuffles(docs.sparkSession)
+    strings = stage(compared(string_table(open_, width), "least", "content").where("repeats"), "strings", free_shuffles=True)
     runs = runs_by_text(found.where("repeats").unionByName(strings))
     held = texts.join(runs, ["id", "twin"], "left").select("doc", "text", "runs")
     return without_runs(held, width).withColumnRenamed("id", id_col)

@@ -17,23 +17,26 @@ def shared_folder(spark: SparkSession) -> str:
 BATCH_ROWS = "1000"
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+#: Lets Spark delete a query's shuffle files when it ends, not when the JVM happens to collect its plan.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Writes ``df`` to a new folder in the shared folder and reads it back.
 
     This cuts the lineage and fixes values that another attempt would draw anew. The files stay until
-    the shared folder is cleaned, since the returned frame reads them.
+    the shared folder is cleaned, since the returned frame reads them. ``free_shuffles`` deletes the shuffle files
+    of this step at once, for jobs whose steps each shuffle about as much as the input.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = conf.get(key)
-    conf.set(key, BATCH_ROWS)
+    conf = df.sparkSession.conf
+    wanted = {"spark.sql.execution.arrow.maxRecordsPerBatch": BATCH_ROWS} | ({FREE_SHUFFLES: "true"} if free_shuffles else {})
+    before = {key: conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            conf.set(key, value)
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        conf.set(key, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps now: it does so only once the JVM has collected their plans."""
-    spark.sparkContext._jvm.System.gc()
