@@ -36,9 +36,7 @@ PHONE_SHAPE = r"(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9])"
 #: A string right behind a word for a password and a sign, as in "pwd = x", may have any length and make-up.
 NAMED = r"(?<=(?i:password|passwd|pwd|token|secret|apikey)[\"']?\s?[:=]\s?[\"']?)[^\s\"'<>,;:=]{4,}+"
 CANDIDATE = rf"(?<![A-Za-z0-9+(])(?:{PHONE_SHAPE}|(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+)"
-#: Texts that can hold such a string, and texts that can hold any candidate. Only the former pay for the longer search.
 NAMING = r"(?i:password|passwd|pwd|token|secret|apikey)[\"']?\s?[:=]"
-PROMISING = f"[0-9]|{NAMING}"
 #: Words that announce a password, key, card or phone number.
 ANNOUNCING = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "card", "visa", "phone", "tel", "call")
 CONTEXT = 14  # characters before a candidate that the labelers see
@@ -94,9 +92,14 @@ def fixed_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def names_a_secret(text: Column) -> Column:
+    """Whether a text announces a password. Most texts lack the signs, which are found much faster than the words."""
+    return (text.contains("=") | text.contains(":")) & text.rlike(NAMING)
+
+
 def candidates(text: Column, fixed: Column) -> Column:
     """Looser shapes that touch no fixed span, with the characters before them."""
-    found = F.when(text.rlike(NAMING), matches(text, f"{CANDIDATE}|{NAMED}")).otherwise(matches(text, CANDIDATE))
+    found = F.when(names_a_secret(text), matches(text, f"{CANDIDATE}|{NAMED}")).otherwise(matches(text, CANDIDATE))
     free = F.filter(found, lambda m: ~F.exists(fixed, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
     return F.transform(free, lambda m: F.struct(m["start"], m["end"], m["value"], F.substring(
         text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT))).alias("before")))
@@ -158,7 +161,7 @@ def fit(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
     sees one count per combination of votes and feature values, of which there are a fixed number.
     """
     text, span = F.col(text_col), F.col("span")
-    spans = docs.where(text.rlike(PROMISING)).select(text.alias("text"), fixed_spans(text).alias("fixed")).select(F.explode(candidates(F.col("text"), F.col("fixed"))).alias("span"))
+    spans = docs.where((text.rlike("[0-9]") | names_a_secret(text))).select(text.alias("text"), fixed_spans(text).alias("fixed")).select(F.explode(candidates(F.col("text"), F.col("fixed"))).alias("span"))
     columns = {"kind": kind_of(span["value"]), **{f"vote_{k}": v for k, v in votes(span).items()}, **features(span)}
     rows = spans.select(*[c.alias(k) for k, c in columns.items()]).groupBy(*columns).count().collect()
     model: dict[str, float] = {}
@@ -197,7 +200,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     model = fit(docs, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     dotted = docs.withColumn("fixed_spans", F.when(text.rlike("[0-9@]"), fixed_spans(text)).otherwise(fixed_spans(F.lit(""))))
-    return dotted.withColumn("personal_spans", F.when(text.rlike(PROMISING), F.array_sort(F.concat("fixed_spans", added_spans(text, F.col("fixed_spans"), model)))).otherwise(F.col("fixed_spans")))
+    return dotted.withColumn("personal_spans", F.when((text.rlike("[0-9]") | names_a_secret(text)), F.array_sort(F.concat("fixed_spans", added_spans(text, F.col("fixed_spans"), model)))).otherwise(F.col("fixed_spans")))
 
 
 def masked(text: Column, spans: Column) -> Column:
