@@ -15,14 +15,14 @@ import argparse
 import inspect
 import sys
 
-from brewline.jobs import extras, layers, refresh, reports
+from brewline.jobs import extras, landings, layers, outlets, products, refresh, reports, supply
 from brewline.streaming import billing, orders
 
 
 def jobs() -> dict:
     """Every public job taking (spark, landing_dir), by name."""
     found = {}
-    for module in (layers, reports, extras, refresh, billing, orders):
+    for module in (layers, reports, extras, refresh, outlets, products, supply, landings, billing, orders):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

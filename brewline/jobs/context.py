@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewline.functions import vocab
 from brewline.plans import gold, silver
-from brewline.plans.bronze import discover_fields
 from brewline.sources.landed import read_landed
 from brewline.storage import LayerStore
 
@@ -85,10 +84,7 @@ class Run:
 
     def order_rows(self) -> DataFrame:
         """Landed order syncs opened into fields (the bronze order rows, without stamps)."""
-        def build():
-            syncs = self.raw("order_syncs")
-            return silver.parse_order_bodies(syncs, discover_fields(syncs))
-        return self._get("order_rows", build)
+        return self._get("order_rows", lambda: silver.parse_order_bodies(self.raw("order_syncs")))
 
     def orders(self) -> DataFrame:
         return self._get("orders", lambda: silver.clean_orders(self.order_rows()))

@@ -64,7 +64,8 @@ def bronze_billing_load(spark: SparkSession, landing_dir: str, batch_id: str | N
     run = _run(spark, landing_dir, batch_id, at, store)
     rows, audit = _observed(bronze.bronze_billing(run.raw("billing_lines"), run.batch_id, run.at), "bronze billing load",
                             total_rows=F.count(F.lit(1)), first_landing=F.min("ingest_date"),
-                            last_landing=F.max("ingest_date"),
+                            last_landing=F.max("ingest_date"), landing_dates=F.size(F.collect_set("ingest_date")),
+                            batches=F.size(F.collect_set("_batch_id")),
                             loyalty_rows=_count_if(F.col("ZZLOYALTY_ID").isNotNull()),
                             promo_rows=_count_if(F.col("ZZPROMO_CODE").isNotNull()),
                             rescued_rows=_count_if(F.col("_rescued_data").isNotNull()))
@@ -86,6 +87,7 @@ def bronze_customer_load(spark: SparkSession, landing_dir: str, batch_id: str |
                             active_rows=_count_if(F.coalesce(flag, F.lit("")) == ""))
     out = run.tables().append(rows, "bronze", "kna1_customer")
     _report(audit)
+    log.info("bronze customer load: repeated keys %s", run.raw("customer_master").groupBy("KUNNR").count().where("count > 1").count())
     return out
 
 
