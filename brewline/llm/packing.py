@@ -29,6 +29,13 @@ REMEMBERED_WORDS, SALTS = 600_000, 512
 CUTS = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=\S)")
 
 
+#: The characters that stand for the bytes 0 to 255 in a byte-level vocabulary: visible ones for themselves, the others from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_OF = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
+#: How the byte-level tokenizer parts a text before it merges bytes.
+UNITS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 class WordTokenizer:
     """Token ids of texts, remembering those of words already seen.
 
@@ -38,15 +45,19 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = {bytes(BYTE_OF[c] for c in token): i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in self.special}
+        self.merger = Encoding("words", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={})  # the same ids for single words, much faster
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         parts = text.split(" ")
-        if "" in parts or any(p[0].isspace() for p in parts):
+        if "" in parts or any(p[0].isspace() for p in parts) or any(token in text for token in self.special):
             return self.ids([text])[0]  # runs of white space are units that reach over a cut
         parts = [parts[0], *[" " + p for p in parts[1:]]]
         found = [*map(self.known.get, parts)]
@@ -56,7 +67,7 @@ class WordTokenizer:
             known = self.known
             cut = {i: CUTS.split(parts[i]) for i, ids in enumerate(found) if ids is None}
             new = list({w for words in cut.values() for w in words if w not in known})
-            known.update(zip(new, self.ids(new), strict=True))
+            known.update((w, np.array(self.merger.encode_ordinary(w), "<u4").tobytes()) for w in new)
             for i, words in cut.items():
                 found[i] = b"".join([known[w] for w in words])
                 if len(words) == 2:

@@ -53,7 +53,7 @@ def test_round_trip(make, odd_rows):
 def test_remembered_words_give_the_same_ids():
     tokenizer = packing.WordTokenizer(packing.byte_tokenizer())
     for text in ["a b  c", " lead", "trail ", "x\n y \n\nz", "it's 12 €5 a\u00a0b \u3000 c", prose(1), prose(1),
-                 "end.\nNext, word\n\nx ². a²\nb y,\n z;! q_.r 1.2,3 e\u0301. f\n\u0301g h\r\ni.\n", "end. word, word\nNext ,\nNext"]:
+                 "end.\nNext, word\n\nx ². a²\nb y,\n z;! q_.r 1.2,3 e\u0301. f\n\u0301g h\r\ni.\n", "end. word, word\nNext ,\nNext", "a <|endoftext|> b", "naïve 日本語 x", "it'll we've I'm"]:
         assert tokenizer.encode(text) == tokenizer.ids([text])[0]
 
 
