@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from brewline.functions import vocab
 from brewline.jobs.context import Run
 from brewline.operators.checks import check_join_coverage, check_row_count, check_totals_preserved, enforce
+from brewline.operators.dedup import drop_exact_duplicates
 from brewline.operators.integrity import combine_metrics
 from brewline.operators.shape import is_test_record
 from brewline.plans import bronze, gold
-from brewline.plans.silver import billing_facts, clean_orders
+from brewline.plans.silver import billing_facts, clean_orders, settle_billing_versions
 from brewline.storage import LayerStore
 
 
@@ -131,16 +132,25 @@ def silver_billing_clean(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def silver_invoice_facts(spark: SparkSession, landing_dir: str, store: LayerStore | None = None) -> DataFrame:
-    """Latest version of each invoice line, stored as silver ``fact_billing``."""
+    """Latest version of each invoice line, stored as silver ``fact_billing``.
+
+    Exact copies are dropped in a step of their own here, though settling
+    versions would drop them too, so that the rows left after every step are
+    counted while the table is written.
+    """
     run = _run(spark, landing_dir, store=store)
     kept = ~is_test_record(F.col("customer_id"), F.col("quantity"))
     t, inv, memo = F.col("billing_type"), vocab.INVOICE_TYPE, vocab.CREDIT_MEMO_TYPE
-    settled, funnel = _observed(run.settled_billing(), "invoice cleaning steps",
+    landed, raw = _observed(run.clean_billing(), "invoice lines landed", raw=F.count(F.lit(1)))
+    unique, dedup = _observed(drop_exact_duplicates(landed), "invoice lines without exact copies",
+                              exact_dedup=F.count(F.lit(1)))
+    settled, funnel = _observed(settle_billing_versions(unique), "invoice cleaning steps",
                                 latest_versions=F.count(F.lit(1)), after_test_exclusion=_count_if(kept),
                                 invoices=_count_if(kept & (t == inv)), credit_memos=_count_if(kept & (t == memo)),
                                 other_types_dropped=_count_if(kept & ~F.coalesce(t.isin(inv, memo), F.lit(False))))
     out = run.tables().overwrite(billing_facts(settled, inv), "silver", "fact_billing", cluster_by=("billing_date",))
-    _report(funnel)
+    for counts in (raw, dedup, funnel):
+        _report(counts)
     return out
 
 
@@ -226,8 +236,9 @@ def gold_dim_distributor(spark: SparkSession, landing_dir: str, batch_id: str |
 def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The customer repair, in its fixed order.
 
-    1. stage the unrepaired invoice lines (``facts``, else the run's
-       invoices) and store the outlet dimension with its unknown member;
+    1. store the outlet dimension with its unknown member, and stage the
+       unrepaired invoice lines (``facts``, else the run's invoices) with a
+       flag for those that have an outlet, so they meet the outlets once;
     2. quarantine unresolved lines from the *unrepaired* lines, so a rerun
        keeps the original keys;
     3. prove, in one pass, that the repair keeps every row and the net value
@@ -237,11 +248,11 @@ def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, Data
        from the staged copy, so the table is never read while it is replaced.
     """
     t = run.tables()
-    unrepaired = t.stage(facts if facts is not None else run.invoices(), "silver", "fact_billing_unrepaired")
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
-    quarantine = t.overwrite(gold.quarantine_unresolved(unrepaired, dim, run.at), "silver",
-                             "quarantine_unresolved_customer")
-    repaired = gold.repair_billing(unrepaired, dim)
+    unrepaired = t.stage(gold.flag_outlets(facts if facts is not None else run.invoices(), dim),
+                         "silver", "fact_billing_unrepaired")
+    quarantine = t.overwrite(gold.quarantine_flagged(unrepaired, run.at), "silver", "quarantine_unresolved_customer")
+    repaired = gold.repair_flagged(unrepaired)
     enforce(repair_evidence(unrepaired, repaired, dim), "customer repair")
     fact = t.overwrite(repaired, "silver", "fact_billing", cluster_by=("billing_date",))
     return {"fact_billing": fact, "dim_outlet": dim, "quarantine": quarantine}
@@ -267,9 +278,9 @@ def quarantine_unresolved_customers(spark: SparkSession, landing_dir: str, at: d
     """Unresolved invoice lines with a reason, stored as silver ``quarantine_unresolved_customer``."""
     run = _run(spark, landing_dir, None, at, store)
     t = run.tables()
-    facts = t.stage(run.invoices(), "silver", "fact_billing_unrepaired")
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
-    return t.overwrite(gold.quarantine_unresolved(facts, dim, run.at), "silver", "quarantine_unresolved_customer")
+    return t.overwrite(gold.quarantine_unresolved(run.invoices(), dim, run.at), "silver",
+                       "quarantine_unresolved_customer")
 
 
 def _fact_sales_daily(spark, landing_dir, layout, expected_rows, store) -> DataFrame:

@@ -57,15 +57,23 @@ def flag_matches(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, n
 def resolve_foreign_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                         unknown: str = vocab.UNKNOWN_OUTLET_ID) -> DataFrame:
     """Rewrites keys missing from the dimension to ``unknown``; rows and measures stay."""
-    flagged = flag_matches(fact, dim, fact_key, dim_key, _HIT)
-    return flagged.withColumn(fact_key, F.when(F.col(_HIT), F.col(fact_key)).otherwise(F.lit(unknown))) \
-        .drop(_HIT).select(*fact.columns)
+    return resolve_flagged(flag_matches(fact, dim, fact_key, dim_key, _HIT), fact_key, _HIT, unknown)
+
+
+def resolve_flagged(flagged: DataFrame, fact_key: str, flag: str, unknown: str = vocab.UNKNOWN_OUTLET_ID) -> DataFrame:
+    """:func:`resolve_foreign_key` for rows that :func:`flag_matches` has flagged; no further join."""
+    return flagged.withColumn(fact_key, F.when(F.col(flag), F.col(fact_key)).otherwise(F.lit(unknown))).drop(flag)
 
 
 def quarantine_orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                        columns: Sequence[str], at: datetime) -> DataFrame:
     """Orphan fact rows, projected, with a ``reason`` and a ``quarantine_timestamp``."""
-    return orphan_rows(fact, dim, fact_key, dim_key).select(
+    return quarantined(orphan_rows(fact, dim, fact_key, dim_key), fact_key, columns, at)
+
+
+def quarantined(orphans: DataFrame, fact_key: str, columns: Sequence[str], at: datetime) -> DataFrame:
+    """Rows already known to be orphans, in the layout of :func:`quarantine_orphans`."""
+    return orphans.select(
         *columns, orphan_reason(F.col(fact_key)).alias("reason"),
         F.lit(at).cast("timestamp").alias("quarantine_timestamp"))
 

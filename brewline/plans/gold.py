@@ -16,7 +16,8 @@ from brewline.functions import vocab
 from brewline.functions.parsing import parse_date
 from brewline.functions.text import parse_bool, standardize
 from brewline.operators.dedup import keep_latest
-from brewline.operators.integrity import add_unknown_member, quarantine_orphans, resolve_foreign_key
+from brewline.operators.integrity import (add_unknown_member, flag_matches, quarantine_orphans, quarantined,
+                                          resolve_flagged, resolve_foreign_key)
 from brewline.operators.shape import drop_soft_deleted, stamp_transform
 
 CONFORMED = "conformed"
@@ -83,6 +84,24 @@ def quarantine_unresolved(invoices: DataFrame, dim_outlet: DataFrame, at: dateti
     return quarantine_orphans(invoices, dim_outlet, "customer_id", "outlet_id", QUARANTINE_COLUMNS, at)
 
 
+HAS_OUTLET = "has_outlet"
+
+
+def flag_outlets(invoices: DataFrame, dim_outlet: DataFrame) -> DataFrame:
+    """Invoice lines with ``has_outlet``: whether their customer is an outlet."""
+    return flag_matches(invoices, dim_outlet, "customer_id", "outlet_id", HAS_OUTLET)
+
+
+def repair_flagged(flagged: DataFrame) -> DataFrame:
+    """:func:`repair_billing` for lines that :func:`flag_outlets` has flagged."""
+    return resolve_flagged(flagged, "customer_id", HAS_OUTLET)
+
+
+def quarantine_flagged(flagged: DataFrame, at: datetime) -> DataFrame:
+    """:func:`quarantine_unresolved` for lines that :func:`flag_outlets` has flagged."""
+    return quarantined(flagged.filter(~F.col(HAS_OUTLET)), "customer_id", QUARANTINE_COLUMNS, at)
+
+
 def build_fact_sales_daily(repaired: DataFrame, layout: str = CONFORMED) -> DataFrame:
     """Units, net value and distinct invoices per billing date, customer and material.
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,8 @@ RESCUED = "_rescued_data"
 # An unquoted empty field reads as this marker and so as NULL, while a quoted
 # empty field stays an empty string (Spark treats text equal to nullValue as NULL).
 _NULL_SENTINEL = "\u0000"
+# Larger than any text file: with this split size and opening cost, Spark gives each file a task of its own.
+_WHOLE_FILE = 1 << 40
 
 
 def text_schema(columns: Sequence[str], rescued: bool = True) -> T.StructType:
@@ -38,62 +39,42 @@ def read_with_rescue(spark: SparkSession, paths: str | Sequence[str], fmt: str,
     return reader.load(list(paths) if not isinstance(paths, str) else paths)
 
 
-def _list_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Paths and sizes of the files a glob matches; file contents are never read."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(glob) \
-        .select(F.col("path"), F.col("length"))
+def _first_rows(batches):
+    """The first row of a task's input; the rest is never asked for."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return
 
 
-def open_path(path: str):
-    """Opens a listed file path (local or any filesystem pyarrow knows) for reading."""
-    from urllib.parse import unquote
+def _headers(spark: SparkSession, glob: str) -> DataFrame:
+    """Path and first line of each file, through Spark's text reader, so any path that Spark reads will do.
 
-    if path.startswith("file:"):
-        local = unquote(path[5:])
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem().open_input_stream(local, compression=None)
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return fs.open_input_stream(inner, compression=None)
-
-
-def _read_first_line(stream, chunk: int = 1 << 16) -> bytes:
-    parts = []
-    while True:
-        block = stream.read(chunk)
-        if not block:
-            break
-        cut = block.find(b"\n")
-        if cut >= 0:
-            parts.append(block[:cut])
-            break
-        parts.append(block)
-    return b"".join(parts)
-
-
-def _first_lines(batches):
-    """Reads only the first line of each file (gzip-aware), on the executor that owns the path."""
-    import gzip
-
-    import pandas as pd
-
-    for pdf in batches:
-        out = []
-        for path in pdf["path"]:
-            with open_path(path) as raw:
-                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-                out.append(_read_first_line(stream).decode("utf-8").rstrip("\r"))
-        yield pd.DataFrame({"path": pdf["path"], "header": out})
+    Every file is one split, and its task stops after the first line: the
+    cost is one small read per file, whatever the files' sizes. That takes
+    reader settings of its own, kept in a session of their own. Files
+    without any line are left out.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE)
+    own.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE)
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    lines = own.read.option("recursiveFileLookup", "true").text(glob) \
+        .where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("path"), "value")
+    # the reader reports paths with escapes such as %20, where a plus sign stands for itself
+    return lines.mapInArrow(_first_rows, "path string, header string") \
+        .withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
 
 
 def header_census(spark: SparkSession, glob: str) -> DataFrame:
     """Each distinct header line of a feed with its length and file count.
 
-    Files are listed without reading them; each file's first line is read
-    by an executor task, so the census costs one small read per file.
+    Only the first line of each file is read, by a task of its own.
     """
-    heads = _list_files(spark, glob).select("path").mapInPandas(_first_lines, "path string, header string")
-    return heads.groupBy("header").agg(F.length(F.first("header")).alias("header_length"),
+    return _headers(spark, glob).groupBy("header").agg(F.length(F.first("header")).alias("header_length"),
                                        F.count(F.lit(1)).alias("files"))
 
 
@@ -107,10 +88,9 @@ def read_delimited(spark: SparkSession, glob: str, sep: str = "|", base_path: st
     their file in ``source_file``; with ``base_path``, folder partitions such
     as ``ingest_date=YYYY-MM-DD`` become columns.
     """
-    heads = _list_files(spark, glob).select("path").mapInPandas(_first_lines, "path string, header string")
     # one entry per distinct layout, with its file list: listing metadata, not data
     layouts: dict[str, list[str]] = {}
-    for row in heads.collect():
+    for row in _headers(spark, glob).collect():
         layouts.setdefault(row.header, []).append(row.path)
     out = None
     for header, files in sorted(layouts.items()):

@@ -154,3 +154,16 @@ def test_order_texts_stay_as_sent(spark):
     assert got == [("1", "12.50", '[{"sku":"a \\"7.10\\" b","qty":2.0,"unitPrice":-1.50E+2}]', '{"lat":6.90}', None),
                    (*none, bodies[1]), (*none, ""), (*none, None), (*none, None), (*none, bodies[5]), (*none, bodies[6]),
                    (None, "true", None, None, None), (*none, None)]
+
+
+def test_invoice_load_logs_the_rows_left_after_every_step(spark, scratch_dir, caplog):
+    landing = data_dir("odd")
+    with caplog.at_level("INFO", logger="brewline"):
+        layers.silver_invoice_facts(spark, landing, _store(spark, scratch_dir))
+    logged = {k: v for r in caplog.records if r.args and isinstance(r.args[-1], dict) for k, v in r.args[-1].items()}
+    want = {r.step: r.rows_left for r in reports.billing_cleaning_funnel(spark, landing).collect()}
+    assert want["raw"] > want["exact_dedup"] > want["latest_version"]
+    names = {"raw": "raw", "exact_dedup": "exact_dedup", "latest_version": "latest_versions",
+             "test_exclusion": "after_test_exclusion", "invoices": "invoices", "credit_memos": "credit_memos",
+             "other_types": "other_types_dropped"}
+    assert {step: logged[name] for step, name in names.items()} == want

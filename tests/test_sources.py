@@ -183,6 +183,17 @@ def test_landing_inventory_counts_files_and_bytes(spark, scratch_dir):
     assert inv == {"a": (2, 3), "b": (3, 6)}
 
 
+def test_delimited_files_with_escaped_names_and_without_lines(spark, scratch_dir):
+    # made-up extract files: names that paths escape, one empty file, and one that is long after its header
+    bodies = {"a b+c%20d.csv": "X|Y\r\n1|2\r\n", "empty.csv": "", "long.csv": "Y|X\n" + "4|3\n" * 300_000}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            f.write(body)
+    got = files.read_delimited(spark, scratch_dir)
+    assert {tuple(r) for r in got.groupBy("X", "Y").count().collect()} == {("1", "2", 1), ("3", "4", 300_000)}
+    assert {r.header: r.files for r in files.header_census(spark, scratch_dir).collect()} == {"X|Y": 1, "Y|X": 1}
+
+
 def test_header_census_counts_files_per_layout(spark, scratch_dir):
     root = os.path.join(scratch_dir, "feed")
     os.makedirs(root)
