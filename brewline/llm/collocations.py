@@ -27,8 +27,8 @@ BREAKS[[*b".,;:!?\n\v\f\r"]] = True
 GAPS = BREAKS.copy()
 GAPS[[*b" \t"]] = True
 
-#: Suffixes that a task gathers before it merges equal ones, and bytes of text that it splits at a time.
-MERGE_ROWS, SLICE = 1 << 21, 1 << 22
+#: Suffixes that a task gathers before it merges equal ones.
+MERGE_ROWS = 1 << 20
 #: Parts of so many pointers are not divided any further.
 SMALL = 1 << 14
 
@@ -39,7 +39,7 @@ Suffixes = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def split(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Words, np.ndarray]]:
     """Text and language hash to words: first row, lower-case bytes, the words, and their ids, which are never 0."""
     langs = batch.column(1).to_numpy().view(np.uint64)
-    for at, data, offsets in slices(batch.column(0), SLICE):
+    for at, data, offsets in slices(batch.column(0)):
         data = LOWER[data]
         words = words_of(data, offsets, GAPS)
         yield at, data, words, np.maximum(mixed(words.hash ^ langs[at + words.row]), np.uint64(1))
@@ -61,8 +61,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def merged(parts: list[Suffixes]) -> Suffixes:
-    """Each different suffix once, with its occurrences added up."""
-    first, second, third, times = (np.concatenate(c) for c in zip(*parts, strict=True))
+    """Each different suffix once, with its occurrences added up. Empties ``parts``, which would take their memory twice."""
+    first, second, third, times = [np.concatenate(c) for c in zip(*parts, strict=True)]
+    parts.clear()
     if not len(first):
         return first, second, third, times
     key = mixed(mixed(first * np.uint64(BASE) + second) * np.uint64(BASE) + third)
@@ -80,7 +81,6 @@ def suffixes(texts: DataFrame) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             first, second, third, times = merged(held)
-            held.clear()
             return pa.RecordBatch.from_arrays([*[pa.array(w.view(np.int64)) for w in (first, second, third)], pa.array(times)], ["first", "second", "third", "times"])
 
         for batch in batches:
@@ -172,8 +172,8 @@ def collocations(docs: DataFrame, least: int = 10, cover_percent: int = 50, per_
     """
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(lang).alias("lang_hash"), lang.alias("lang"))
-    words = stage(count_words(texts), "words")
-    phrases = stage(frequent_phrases(suffixes(texts.select("text", "lang_hash")).repartition("first", "second"), least), "phrases")
+    words = stage(count_words(texts), "words", free_shuffles=True)
+    phrases = stage(frequent_phrases(suffixes(texts.select("text", "lang_hash")).repartition("first", "second"), least), "phrases", free_shuffles=True)
 
     known = words.where(F.col("times") >= least)
     word = lambda place: known.select(F.col("id").alias(place), F.col("word").alias(f"{place}_word"), F.col("times").alias(f"{place}_times"))
