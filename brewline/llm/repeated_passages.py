@@ -4,7 +4,8 @@ A text of n bytes has about n such strings, far too many to sort or send. So the
 
 1. Neighbouring strings form a segment as long as they share the same least hash among their shorter substrings. These
    cuts depend on the content alone, so a repeated passage is cut alike wherever it stands. Segments whose least hash
-   occurs nowhere else hold nothing that repeats. Of equal segments, all but the earliest repeat as a whole.
+   occurs nowhere else hold nothing that repeats. Of equal segments, all but the earliest repeat as a whole. A segment
+   that holds its least hash several times, such as a long run of one character, may repeat itself: it is cut in two.
 2. What is left are the earliest segments that share their least hash with different ones, as at the ends of a
    repeated passage. Only their strings are compared one by one.
 
@@ -41,10 +42,11 @@ def segments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     n = len(data) - width + 1
     if n < 1:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    at = np.arange(len(data) - gram + 1)
-    least, have = range_hashes(data, at, at + gram), 1
-    while have < width - gram + 1:
-        step = min(have, width - gram + 1 - have)
+    at, span = np.arange(len(data) - gram + 1), width - gram + 1
+    grams = range_hashes(data, at, at + gram)
+    least, have = grams, 1
+    while have < span:
+        step = min(have, span - have)
         least, have = np.minimum(least[:-step], least[step:]), have + step
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     new = np.ones(n, bool)
@@ -52,6 +54,14 @@ def segments(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     new[(offsets[1:] - width + 1).clip(0, n - 1)] = True  # the last strings of a text reach over its end
     start = np.flatnonzero(new)
     count = np.diff(np.append(start, n))
+    # a string can only stand twice in a segment that holds its least hash twice; its last string then becomes a segment too
+    long = count > 1
+    first, last = start[long], start[long] + count[long] - 1
+    added = np.append(0, np.cumsum(grams[span - 1:] == least))
+    found = (np.lib.stride_tricks.sliding_window_view(grams, span)[first] == least[first, None]).sum(axis=1) + added[last + 1] - added[first + 1]
+    new[last[found > 1]] = True
+    start = np.flatnonzero(new)
+    count = np.diff(np.append(start, n))
     inside = start + width <= offsets[row[start] + 1]
     start, count = start[inside], count[inside]
     return start, row[start], count, least[start], range_hashes(data, start, start + count - 1 + width)

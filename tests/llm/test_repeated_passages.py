@@ -37,6 +37,14 @@ def test_equals_search_by_hand(make):
     assert got == want and sum(w[1] > 0 for w in want.values()) > 50
 
 
+def test_texts_that_repeat_only_themselves(make):
+    """Invented texts of one short pattern each, alone and in two equal copies, between texts without repeats."""
+    rows = [(i, prose(i, 40)[:period] * (600 // period) + "." * (i % 3)) for i, period in enumerate([1, 2, 7, 39, 40, 41, 60, 61, 62, 99, 100, 101, 250])]
+    rows += [(20, "y" * 120), (21, prose(21)), (22, "z" * 101), (23, "z" * 101), (24, prose(24))]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(make(rows).coalesce(1)).collect()}
+    assert got == by_hand(rows, 100)
+
+
 def test_odd_rows(make, odd_rows):
     got = remove_repeated_passages(make([*odd_rows, (None, prose(6)), (6, prose(7))])).collect()
     removed = sorted((r.doc_id or 99, r.n_bytes, r.n_removed) for r in got)
