@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from brewline.functions import vocab
 from brewline.jobs.context import Run
 from brewline.operators.checks import check_join_coverage, check_row_count, check_totals_preserved, enforce
-from brewline.operators.dedup import drop_exact_duplicates
+from brewline.operators.dedup import drop_exact_duplicates, spread_by_key
 from brewline.operators.integrity import combine_metrics
 from brewline.operators.shape import is_test_record
 from brewline.plans import bronze, gold
-from brewline.plans.silver import billing_facts, clean_orders, settle_billing_versions
+from brewline.plans.silver import BILLING_KEY, billing_facts, clean_orders, settle_billing_versions
 from brewline.storage import LayerStore
 
 
@@ -142,7 +142,7 @@ def silver_invoice_facts(spark: SparkSession, landing_dir: str, store: LayerStor
     kept = ~is_test_record(F.col("customer_id"), F.col("quantity"))
     t, inv, memo = F.col("billing_type"), vocab.INVOICE_TYPE, vocab.CREDIT_MEMO_TYPE
     landed, raw = _observed(run.clean_billing(), "invoice lines landed", raw=F.count(F.lit(1)))
-    unique, dedup = _observed(drop_exact_duplicates(landed), "invoice lines without exact copies",
+    unique, dedup = _observed(drop_exact_duplicates(spread_by_key(landed, BILLING_KEY)), "invoice lines without exact copies",
                               exact_dedup=F.count(F.lit(1)))
     settled, funnel = _observed(settle_billing_versions(unique), "invoice cleaning steps",
                                 latest_versions=F.count(F.lit(1)), after_test_exclusion=_count_if(kept),

@@ -153,8 +153,9 @@ def test_repair_evidence_stops_on_a_lost_row_or_orphan(spark):
 
 
 def test_settling_limits_each_key_before_the_shuffle(spark):
-    plan = _plan(Run(spark, data_dir("sf0.001")).settled_billing())
-    assert plan.count("WindowGroupLimit") >= 2
+    # the limit needs sorted rows; a sort before the shuffle would hold all rows of the input files that a task reads
+    after, before = _plan(Run(spark, data_dir("sf0.001")).settled_billing()).split("Exchange")
+    assert after.count("WindowGroupLimit") == 1 and "Sort" in after and "Sort" not in before
 
 
 def test_hot_key_with_a_third_of_the_rows_settles_to_one_row(spark):
