@@ -97,7 +97,7 @@ def invoice_stream_upsert(spark: SparkSession, landing_dir: str, store: LayerSto
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams landed billing files into bronze ``sap_billing_stream`` and merges them into silver ``fact_billing``.
 
-    Each micro-batch is appended raw to bronze under its number, so that a repeated batch replaces itself, and then
+    Each micro-batch is appended raw to bronze under its number, so that a repeated batch is there once, and then
     merged. Both tables are right after every batch. A restart continues from the checkpoint.
     """
     run = Run(spark, landing_dir, batch_id or "", at, store)
@@ -107,13 +107,13 @@ def invoice_stream_upsert(spark: SparkSession, landing_dir: str, store: LayerSto
     def publish() -> DataFrame:
         return t.overwrite(invoices_of(log), "silver", "fact_billing", cluster_by=("billing_date",))
 
-    def consume(rows: DataFrame, number: int) -> None:
-        t.append_batch(bronze.bronze_billing(rows, run.batch_id, run.at), "bronze", "sap_billing_stream", mine, number)
+    def consume(rows: DataFrame, number: int, stream: str) -> None:
+        t.append_batch(bronze.bronze_billing(rows, run.batch_id, run.at), "bronze", "sap_billing_stream", f"{mine}-{stream}", number)
         log.merge(clean_billing(rows))
         publish()
 
-    drain(stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger), consume, t.checkpoint_location(f"invoices_{mine}"))
-    t.show_feed("bronze", "sap_billing_stream", mine, bronze.bronze_billing(run.raw("billing_lines"), run.batch_id, run.at).schema)
+    stream = drain(stream_landed(spark, landing_dir, "billing_lines", max_files_per_trigger), consume, t.checkpoint_location(f"invoice_lines_{mine}"))
+    t.show_feed("bronze", "sap_billing_stream", f"{mine}-{stream}", bronze.bronze_billing(run.raw("billing_lines"), run.batch_id, run.at).schema)
     return publish()
 
 
@@ -139,7 +139,7 @@ def stream_daily_sales_totals(spark: SparkSession, landing_dir: str, store: Laye
     def publish() -> DataFrame:
         return t.overwrite(daily_totals(invoices_of(log)), "gold", "daily_sales_totals")
 
-    def consume(rows: DataFrame, number: int) -> None:
+    def consume(rows: DataFrame, number: int, stream: str) -> None:
         log.merge(clean_billing(rows))
         publish()
 

@@ -157,3 +157,18 @@ def test_a_failed_write_leaves_the_old_rows_and_two_writers_both_finish(spark, s
         written = list(pool.map(lambda n: store.overwrite(spark.range(n), "gold", "numbers"), (10, 20, 30, 40)))
     assert [w.count() for w in written] == [10, 20, 30, 40] and old.count() == 5
     assert store.read("gold", "numbers").count() in (10, 20, 30, 40)
+
+
+def test_loads_of_one_feed_leave_each_others_rows(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    class OtherCheckpoints(LayerStore):
+        def checkpoint_location(self, name: str) -> str:
+            return f"{scratch_dir}/elsewhere/{name}"
+
+    store, landing = _store(spark, scratch_dir), data_dir("sf0.001")
+    want = spark.read.parquet(f"{landing}/order_syncs.parquet").count()
+    with ThreadPoolExecutor(2) as pool:
+        held = list(pool.map(lambda _: orders.bronze_order_stream(spark, landing, store=store), range(2)))
+    held.append(orders.bronze_order_stream(spark, landing, store=OtherCheckpoints(spark, store.root, store.databases)))
+    assert [len(_rows(rows)) for rows in held] == [want] * 3
