@@ -26,6 +26,7 @@ from brewline.functions.text import is_standard_spelling, pad_key, standardize
 from brewline.jobs.context import Run
 from brewline.operators import integrity, profile
 from brewline.operators.checks import check_join_coverage, check_row_count, check_totals_preserved, enforce
+from brewline.operators.dedup import drop_exact_duplicates, spread_by_key
 from brewline.operators.shape import is_test_record, numeric_text_order
 from brewline.plans import bronze, gold
 from brewline.plans.silver import BILLING_KEY, settle_billing_versions
@@ -253,7 +254,7 @@ def billing_cleaning_funnel(spark: SparkSession, landing_dir: str) -> DataFrame:
     run = _run(spark, landing_dir)
     clean = run.clean_billing()
     raw = clean.agg(F.count(F.lit(1)).alias("raw"))
-    dedup = clean.distinct().agg(F.count(F.lit(1)).alias("exact_dedup"))
+    dedup = drop_exact_duplicates(spread_by_key(clean, BILLING_KEY)).agg(F.count(F.lit(1)).alias("exact_dedup"))
     settled = settle_billing_versions(clean)
     kept = ~is_test_record(F.col("customer_id"), F.col("quantity"))
     t = F.col("billing_type")

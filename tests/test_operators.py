@@ -167,3 +167,10 @@ def test_hot_key_with_a_third_of_the_rows_settles_to_one_row(spark):
     rows = {r.doc: r for r in out.collect()}
     assert len(rows) == 1201
     assert rows["D1"].d == dt.date(2024, 2, 9) and rows["D1"].v == "v0039"
+
+
+def test_cleaning_funnel_compares_whole_rows_after_one_shuffle_by_line(spark):
+    from brewline.jobs.reports import billing_cleaning_funnel
+
+    plan = _plan(billing_cleaning_funnel(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(client" not in plan and plan.count("hashpartitioning(billing_doc") >= 1
