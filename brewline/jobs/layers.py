@@ -236,25 +236,28 @@ def gold_dim_distributor(spark: SparkSession, landing_dir: str, batch_id: str |
 def repair_customers(run: Run, facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The customer repair, in its fixed order.
 
-    1. store the outlet dimension with its unknown member, and stage the
-       unrepaired invoice lines (``facts``, else the run's invoices) with a
-       flag for those that have an outlet, so they meet the outlets once;
+    1. store the outlet dimension with its unknown member, stage the
+       unrepaired invoice lines (unless ``facts`` gives them from a stored
+       table, clustered by billing date) and find their customers that are no
+       outlet, so that only customer keys meet all the outlets;
     2. quarantine unresolved lines from the *unrepaired* lines, so a rerun
        keeps the original keys;
     3. prove, in one pass, that the repair keeps every row and the net value
        (difference below 0.01) and leaves no line without an outlet, and stop
        the run otherwise;
     4. replace silver ``fact_billing`` with the repaired lines. They are read
-       from the staged copy, so the table is never read while it is replaced.
+       from the staged copy, so the table is never read while it is replaced,
+       and keep its order, so no task holds the files that it reads.
     """
     t = run.tables()
     dim = t.overwrite(run.dim_outlet(gold.CONFORMED), "gold", "dim_outlet")
-    unrepaired = t.stage(gold.flag_outlets(facts if facts is not None else run.invoices(), dim),
-                         "silver", "fact_billing_unrepaired")
-    quarantine = t.overwrite(gold.quarantine_flagged(unrepaired, run.at), "silver", "quarantine_unresolved_customer")
-    repaired = gold.repair_flagged(unrepaired)
+    unrepaired = facts if facts is not None else t.stage(run.invoices(), "silver", "fact_billing_unrepaired", ("billing_date",))
+    without_outlet = t.stage(gold.customers_without_outlet(unrepaired, dim), "silver", "customers_without_outlet")
+    flagged = gold.flag_outlets(unrepaired, without_outlet)
+    quarantine = t.overwrite(gold.quarantine_flagged(flagged, run.at), "silver", "quarantine_unresolved_customer")
+    repaired = gold.repair_flagged(flagged)
     enforce(repair_evidence(unrepaired, repaired, dim), "customer repair")
-    fact = t.overwrite(repaired, "silver", "fact_billing", cluster_by=("billing_date",))
+    fact = t.overwrite(repaired, "silver", "fact_billing")
     return {"fact_billing": fact, "dim_outlet": dim, "quarantine": quarantine}
 
 

@@ -79,7 +79,7 @@ def refresh_star_schema(spark: SparkSession, landing_dir: str, batch_id: str | N
     grid, cal = raw["distributor_master_raw"], raw["holiday_calendar"]
 
     # 3. silver
-    settled = t.stage(silver.settle_billing_versions(silver.clean_billing(sap)), "silver", "settled_billing")
+    settled = t.stage(silver.settle_billing_versions(silver.clean_billing(sap)), "silver", "settled_billing", ("billing_date",))
     invoices = silver.billing_facts(settled, vocab.INVOICE_TYPE)
     put(silver.billing_facts(settled, vocab.CREDIT_MEMO_TYPE), "silver", "fact_credit_memo")
     customers = put(silver.clean_customers(kna1), "silver", "kna1_customer")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brewline import duckdb_sql
 from brewline.jobs import layers, refresh, reports
 from brewline.plans.silver import parse_order_bodies
-from brewline.storage import LayerStore
+from brewline.storage import LayerStore, TableFolder
 from tests.compare import duckdb_rows, normalise
 from tests.conftest import data_dir
 
@@ -167,3 +167,24 @@ def test_invoice_load_logs_the_rows_left_after_every_step(spark, scratch_dir, ca
              "test_exclusion": "after_test_exclusion", "invoices": "invoices", "credit_memos": "credit_memos",
              "other_types": "other_types_dropped"}
     assert {step: logged[name] for step, name in names.items()} == want
+
+
+def _written_plans(monkeypatch):
+    """Plans of all tables that are written from now on, by table name."""
+    plans, write = {}, TableFolder.replace
+
+    def replace(self, df):
+        plans[os.path.basename(self.path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df)
+
+    monkeypatch.setattr(TableFolder, "replace", replace)
+    return plans
+
+
+def test_repaired_invoices_are_written_without_holding_the_files_they_come_from(spark, scratch_dir, monkeypatch):
+    plans = _written_plans(monkeypatch)
+    fact = layers.billing_customer_repair(spark, data_dir("sf0.001"), AT, _store(spark, scratch_dir))
+    assert "Sort " not in plans["fact_billing"] and "Exchange hash" not in plans["fact_billing"]
+    dates = [r.billing_date for r in fact.coalesce(1).collect() if r.billing_date]
+    falls = sum(a > b for a, b in zip(dates, dates[1:]))
+    assert falls < 8 * 2  # in order, but for the ends of the files
