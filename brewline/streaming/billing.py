@@ -25,7 +25,8 @@ from brewline.streaming.sources import drain, stream_landed
 
 def billing_log(store: LayerStore, job: str, landing_dir: str) -> VersionLog:
     """Latest version per (billing_doc, line_item): latest changed_date, NULL last, then all columns."""
-    return VersionLog(store, job, landing_dir, BILLING_KEY, lambda: [F.col("changed_date").desc_nulls_last()])
+    return VersionLog(store, job, landing_dir, BILLING_KEY, lambda: [F.col("changed_date").desc_nulls_last()],
+                      cluster_by=("billing_date",))
 
 
 def invoices_of(log: VersionLog) -> DataFrame:
@@ -64,7 +65,7 @@ def billing_incremental_merge(spark: SparkSession, landing_dir: str, store: Laye
         step = dates[i:i + dates_per_step]
         if step:
             log.merge(clean_billing(raw.filter(F.col("ingest_date").between(step[0], step[-1]))))
-        out = t.overwrite(invoices_of(log), "silver", "fact_billing", cluster_by=("billing_date",))
+        out = t.overwrite(invoices_of(log), "silver", "fact_billing")
         if step:
             note_landing_dates(t, ledger, mine, step)
     return out
@@ -105,7 +106,7 @@ def invoice_stream_upsert(spark: SparkSession, landing_dir: str, store: LayerSto
     log = billing_log(t, "invoice_stream", landing_dir)
 
     def publish() -> DataFrame:
-        return t.overwrite(invoices_of(log), "silver", "fact_billing", cluster_by=("billing_date",))
+        return t.overwrite(invoices_of(log), "silver", "fact_billing")
 
     def consume(rows: DataFrame, number: int, stream: str) -> None:
         t.append_batch(bronze.bronze_billing(rows, run.batch_id, run.at), "bronze", "sap_billing_stream", f"{mine}-{stream}", number)

@@ -14,6 +14,7 @@ from brewline import duckdb_sql
 from brewline.jobs import layers, refresh, reports
 from brewline.plans.silver import parse_order_bodies
 from brewline.storage import LayerStore, TableFolder
+from brewline.streaming.billing import billing_incremental_merge
 from tests.compare import duckdb_rows, normalise
 from tests.conftest import data_dir
 
@@ -188,3 +189,9 @@ def test_repaired_invoices_are_written_without_holding_the_files_they_come_from(
     dates = [r.billing_date for r in fact.coalesce(1).collect() if r.billing_date]
     falls = sum(a > b for a, b in zip(dates, dates[1:]))
     assert falls < 8 * 2  # in order, but for the ends of the files
+
+
+def test_merged_invoices_are_written_without_holding_the_files_they_come_from(spark, scratch_dir, monkeypatch):
+    plans = _written_plans(monkeypatch)
+    billing_incremental_merge(spark, data_dir("sf0.001"), _store(spark, scratch_dir))
+    assert "Sort " not in plans["fact_billing"]
