@@ -9,12 +9,14 @@ import pytest
 
 from brewline.jobs import extras, layers, reports
 from brewline.storage import LayerStore, TableFolder
+from brewline.streaming import billing
 from tests.conftest import data_dir
 
 JOBS = (
     reports.check_net_value_preserved,
     layers.gold_fact_sales_daily_reporting,
     extras.invoice_currency_unit_mix,
+    billing.invoice_stream_upsert,
 )
 
 
