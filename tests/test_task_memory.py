@@ -17,6 +17,7 @@ JOBS = (
     layers.gold_fact_sales_daily_reporting,
     extras.invoice_currency_unit_mix,
     billing.invoice_stream_upsert,
+    reports.lines_per_document_histogram,
 )
 
 
