@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from brewline.jobs import extras, layers, reports
+from brewline.jobs import extras, layers, products, reports
 from brewline.storage import LayerStore, TableFolder
 from brewline.streaming import billing
 from tests.conftest import data_dir
@@ -18,6 +18,7 @@ JOBS = (
     extras.invoice_currency_unit_mix,
     billing.invoice_stream_upsert,
     reports.lines_per_document_histogram,
+    products.material_demand_forecast,
 )
 
 
