@@ -19,6 +19,7 @@ JOBS = (
     billing.invoice_stream_upsert,
     reports.lines_per_document_histogram,
     products.material_demand_forecast,
+    reports.material_key_coverage,
 )
 
 
