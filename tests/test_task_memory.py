@@ -20,6 +20,7 @@ JOBS = (
     reports.lines_per_document_histogram,
     products.material_demand_forecast,
     reports.material_key_coverage,
+    reports.material_sales_status,
 )
 
 
