@@ -21,6 +21,7 @@ JOBS = (
     products.material_demand_forecast,
     reports.material_key_coverage,
     reports.material_sales_status,
+    reports.unsold_materials,
 )
 
 
