@@ -22,6 +22,7 @@ JOBS = (
     reports.material_key_coverage,
     reports.material_sales_status,
     reports.unsold_materials,
+    reports.outlet_join_fanout,
 )
 
 
