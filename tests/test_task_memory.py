@@ -23,6 +23,7 @@ JOBS = (
     reports.material_sales_status,
     reports.unsold_materials,
     reports.outlet_join_fanout,
+    reports.product_sales_rollup,
 )
 
 
