@@ -24,6 +24,7 @@ JOBS = (
     reports.unsold_materials,
     reports.outlet_join_fanout,
     reports.product_sales_rollup,
+    products.promotion_uplift,
 )
 
 
