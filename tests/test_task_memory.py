@@ -25,6 +25,7 @@ JOBS = (
     reports.outlet_join_fanout,
     reports.product_sales_rollup,
     products.promotion_uplift,
+    layers.quarantine_unresolved_customers,
 )
 
 
