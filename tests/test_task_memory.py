@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from brewline.jobs import extras, layers, products, reports
+from brewline.jobs import extras, layers, outlets, products, reports
 from brewline.storage import LayerStore, TableFolder
 from brewline.streaming import billing
 from tests.conftest import data_dir
@@ -26,6 +26,7 @@ JOBS = (
     reports.product_sales_rollup,
     products.promotion_uplift,
     layers.quarantine_unresolved_customers,
+    outlets.sales_by_region_at_sale,
 )
 
 
